@@ -43,16 +43,17 @@ FROM tourney_games
 """
 
 
+def id_part_sql(col: str, i: int, kind: str) -> str:
+    """Reference SQL reading part `i` of a pair id as an integer of `kind`, NULL when it is not one."""
+    part = f"regexp_replace(coalesce(split_part({col}, '_', {i}), ''), '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_matches({part}, '^[+-]?[0-9]+$') THEN TRY_CAST({part} AS {kind}) END"
+
+
 def parse_pair_keys_sql(table: str = "backtest_template") -> str:
     """Reference SQL for `parse_pair_keys` over one template table."""
-    def part(i):
-        p = f"regexp_replace(coalesce(split_part(id, '_', {i}), ''), '^\\s+|\\s+$', '', 'g')"
-        return p
-    def as_int(i, kind):
-        return f"CASE WHEN regexp_matches({part(i)}, '^[+-]?[0-9]+$') THEN TRY_CAST({part(i)} AS {kind}) END"
     return f"""
-SELECT id, pred, {as_int(1, 'INTEGER')} AS season, {as_int(2, 'BIGINT')} AS lower_id,
-       {as_int(3, 'BIGINT')} AS higher_id
+SELECT id, pred, {id_part_sql('id', 1, 'INTEGER')} AS season, {id_part_sql('id', 2, 'BIGINT')} AS lower_id,
+       {id_part_sql('id', 3, 'BIGINT')} AS higher_id
 FROM {table}
 """
 
