@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from courtside.session import build_session  # noqa: E402
+from courtside.session import build_session
 
 TABLES = ["teams", "seasons", "seeds", "slots", "regular_games", "tourney_games", "backtest_template",
           "submission_template", "entries"]
