@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtside.schemas import GAME_SCHEMA
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 PROFILE_FIELDS = [
@@ -215,3 +217,10 @@ SELECT season, count(DISTINCT t) AS n_teams
 FROM (SELECT season, w_team_id AS t FROM regular_games UNION ALL SELECT season, l_team_id FROM regular_games)
 GROUP BY season
 """
+
+
+def _regular_games_columns() -> list[tuple[str, str]]:
+    return [(f.name, column_kind(f.dataType)) for f in GAME_SCHEMA.fields]
+
+
+PROFILE_REGULAR_GAMES_SQL = profile_columns_sql("regular_games", _regular_games_columns())

@@ -1,4 +1,7 @@
-"""Compare a Spark result with DuckDB SQL over the same Parquet tables, ignoring row order."""
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables, ignoring row order.
+
+Doubles are compared to ten significant digits, since the two engines sum in different orders.
+"""
 
 from __future__ import annotations
 
@@ -25,20 +28,20 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return float(f"{v:.{digits}g}")
     return v
 
 
-def rows_of(df, digits=9):
+def rows_of(df, digits=10):
     return Counter(tuple(_norm(v, digits) for v in r) for r in df.collect())
 
 
-def sql_rows(folder: str, sql: str, digits=9):
+def sql_rows(folder: str, sql: str, digits=10):
     con = duck(folder)
     return Counter(tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall())
 
 
-def assert_same(df, folder: str, sql: str, digits=9):
+def assert_same(df, folder: str, sql: str, digits=10):
     con = duck(folder)
     rel = con.execute(sql)
     names = [d[0] for d in rel.description]
