@@ -88,11 +88,21 @@ def resolve(prepared: DataFrame, brackets: DataFrame, picks: DataFrame, keys: li
     checkpoint_root(spark)
     slot_rows = _slot_rows(prepared)
     rounds = sorted(r[0] for r in slot_rows.select("round").distinct().collect() if r[0] is not None)
+    # Which slot each side feeds: two rows per slot of a league-season, a static table bounded by
+    # the bracket size, so joining the round's winners to it is a broadcast join.
+    feeds = slot_rows.select("league_id", "season", F.inline(F.array(
+        *[F.struct(F.col(col).alias("feeder"), F.col("slot").alias("target"), F.lit(side).alias("side"))
+          for side, col in SIDES])))
     picks = picks.checkpoint(eager=True)
+    slot_key = [*keys, "slot"]
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The state stays hash-partitioned on its join key through every round (a checkpoint keeps
+    # the partitioning), so each round's join shuffles only the round's updates.
     state = (brackets.select(*keys).distinct()
              .join(slot_rows, ["league_id", "season"])
-             .withColumn("winner_id", F.lit(None).cast("bigint")))
-    state = state.checkpoint(eager=True)
+             .withColumn("winner_id", F.lit(None).cast("bigint"))
+             .repartition(n_parts, *slot_key)
+             .checkpoint(eager=True))
     s, w = F.col("strong_team"), F.col("weak_team")
     for r in rounds:
         games = (state.where(F.col("round") == r)
@@ -101,12 +111,16 @@ def resolve(prepared: DataFrame, brackets: DataFrame, picks: DataFrame, keys: li
         won = (games.join(picks, [*pick_keys, "lower_id", "higher_id"])
                .where(F.col("winner_id").isNotNull())
                .select(*keys, "slot", "winner_id"))
-        upd_winner = won.select(*keys, "slot", F.col("winner_id").alias("_won"))
-        upd_strong = won.select(*keys, F.col("slot").alias("strong_seed"), F.col("winner_id").alias("_strong"))
-        upd_weak = won.select(*keys, F.col("slot").alias("weak_seed"), F.col("winner_id").alias("_weak"))
-        state = (state.join(upd_winner, [*keys, "slot"], "left")
-                 .join(upd_strong, [*keys, "strong_seed"], "left")
-                 .join(upd_weak, [*keys, "weak_seed"], "left")
+        own = won.select(*slot_key, F.lit("winner").alias("side"), "winner_id")
+        fed = (won.join(feeds.withColumnRenamed("feeder", "slot"), ["league_id", "season", "slot"])
+               .select(*keys, F.col("target").alias("slot"), "side", "winner_id"))
+
+        def pick(side: str) -> Column:
+            return F.max(F.when(F.col("side") == side, F.col("winner_id")))
+
+        updates = own.unionByName(fed).groupBy(*slot_key).agg(
+            pick("winner").alias("_won"), pick("strong").alias("_strong"), pick("weak").alias("_weak"))
+        state = (state.join(updates, slot_key, "left")
                  .select(*keys, "slot", "round", "strong_seed", "weak_seed",
                          F.coalesce("strong_team", "_strong").alias("strong_team"),
                          F.coalesce("weak_team", "_weak").alias("weak_team"),
