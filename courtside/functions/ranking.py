@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.session import checkpoint_root
+from courtside.session import cut_lineage
 
 _PID, _MID, _N, _OFF = "_pos_pid", "_pos_mid", "_pos_n", "_pos_off"
 
@@ -26,8 +26,7 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
         .sortWithinPartitions(*order)
         .select("*", F.spark_partition_id().alias(_PID), F.monotonically_increasing_id().alias(_MID))
     )
-    checkpoint_root(df.sparkSession)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = cut_lineage(ranged)
     sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF))

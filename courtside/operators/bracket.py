@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.keys import display_label, slot_round
-from courtside.session import checkpoint_root
+from courtside.session import checkpoint_root, cut_lineage
 
 ENTRY_KEYS = ["entry_id", "league_id", "season"]
 ACTUAL_KEYS = ["league_id", "season"]
@@ -49,30 +49,18 @@ def _slot_rows(prepared: DataFrame) -> DataFrame:
     )
 
 
-def entry_brackets(picks: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Entry, league and season triples where the entry picks a pair of two teams seeded there."""
-    seeded = seeds.select("league_id", "season", "team_id").distinct()
-    lower = seeded.select("league_id", "season", F.col("team_id").alias("lower_id"))
-    higher = seeded.select("league_id", "season", F.col("team_id").alias("higher_id"))
-    return (picks.select("entry_id", "season", "lower_id", "higher_id")
-            .join(lower, ["season", "lower_id"]).join(higher, ["league_id", "season", "higher_id"])
-            .select(*ENTRY_KEYS).distinct())
-
-
-def bracket_picks(picks: DataFrame, brackets: DataFrame, seeds: DataFrame, pick_keys: list[str]) -> DataFrame:
-    """Picks restricted to pairs of two teams seeded in one of the brackets' league-seasons.
+def bracket_picks(picks: DataFrame, seeds: DataFrame, pick_keys: list[str]) -> DataFrame:
+    """Picks of pairs of two teams seeded in the same league and season, with that league.
 
     These are the only picks a bracket can use, at most one per pair of seeded teams, so the
-    table is bounded by the bracket fields.
+    table is bounded by the bracket fields however many other pairs the picks hold.
     """
     seeded = seeds.select("league_id", "season", "team_id").distinct()
     lower = seeded.select("league_id", "season", F.col("team_id").alias("lower_id"))
     higher = seeded.select("league_id", "season", F.col("team_id").alias("higher_id"))
-    league_seasons = brackets.select("league_id", "season").distinct()
     return (picks.select(*pick_keys, "lower_id", "higher_id", "winner_id")
             .join(lower, ["season", "lower_id"]).join(higher, ["league_id", "season", "higher_id"])
-            .join(league_seasons, ["league_id", "season"], "left_semi")
-            .select(*pick_keys, "lower_id", "higher_id", "winner_id"))
+            .select(*pick_keys, "league_id", "lower_id", "higher_id", "winner_id"))
 
 
 def resolve(prepared: DataFrame, brackets: DataFrame, picks: DataFrame, keys: list[str],
@@ -80,7 +68,8 @@ def resolve(prepared: DataFrame, brackets: DataFrame, picks: DataFrame, keys: li
     """Advance every bracket round by round; returns the prepared side rows with teams and winners.
 
     `brackets` holds one row per bracket (`keys`, which include `league_id` and `season`), and
-    `picks` one winner per `(pick_keys, lower_id, higher_id)`. A slot's winner is the pick for its
+    `picks` one winner per `(pick_keys, lower_id, higher_id)`; every round reads the picks, so
+    callers pass them stored (`cut_lineage`). A slot's winner is the pick for its
     two teams; with a team missing, or no winner for the pair, the slot and every slot it feeds
     stay undecided.
     """
@@ -93,7 +82,7 @@ def resolve(prepared: DataFrame, brackets: DataFrame, picks: DataFrame, keys: li
     feeds = slot_rows.select("league_id", "season", F.inline(F.array(
         *[F.struct(F.col(col).alias("feeder"), F.col("slot").alias("target"), F.lit(side).alias("side"))
           for side, col in SIDES])))
-    picks = picks.checkpoint(eager=True)
+    picks = picks.select(*pick_keys, "lower_id", "higher_id", "winner_id")
     slot_key = [*keys, "slot"]
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The state stays hash-partitioned on its join key through every round (a checkpoint keeps
@@ -101,8 +90,8 @@ def resolve(prepared: DataFrame, brackets: DataFrame, picks: DataFrame, keys: li
     state = (brackets.select(*keys).distinct()
              .join(slot_rows, ["league_id", "season"])
              .withColumn("winner_id", F.lit(None).cast("bigint"))
-             .repartition(n_parts, *slot_key)
-             .checkpoint(eager=True))
+             .repartition(n_parts, *slot_key))
+    state = cut_lineage(state)
     s, w = F.col("strong_team"), F.col("weak_team")
     for r in rounds:
         games = (state.where(F.col("round") == r)
@@ -120,12 +109,11 @@ def resolve(prepared: DataFrame, brackets: DataFrame, picks: DataFrame, keys: li
 
         updates = own.unionByName(fed).groupBy(*slot_key).agg(
             pick("winner").alias("_won"), pick("strong").alias("_strong"), pick("weak").alias("_weak"))
-        state = (state.join(updates, slot_key, "left")
-                 .select(*keys, "slot", "round", "strong_seed", "weak_seed",
-                         F.coalesce("strong_team", "_strong").alias("strong_team"),
-                         F.coalesce("weak_team", "_weak").alias("weak_team"),
-                         F.coalesce("winner_id", "_won").alias("winner_id"))
-                 .checkpoint(eager=True))
+        state = cut_lineage(state.join(updates, slot_key, "left")
+                            .select(*keys, "slot", "round", "strong_seed", "weak_seed",
+                                    F.coalesce("strong_team", "_strong").alias("strong_team"),
+                                    F.coalesce("weak_team", "_weak").alias("weak_team"),
+                                    F.coalesce("winner_id", "_won").alias("winner_id")))
     sides = F.array(
         F.struct(F.lit("strong").alias("side"), F.col("strong_seed").alias("seed"), F.col("strong_team").alias("team_id")),
         F.struct(F.lit("weak").alias("side"), F.col("weak_seed").alias("seed"), F.col("weak_team").alias("team_id")),
@@ -135,9 +123,13 @@ def resolve(prepared: DataFrame, brackets: DataFrame, picks: DataFrame, keys: li
 
 
 def resolve_bracket(prepared: DataFrame, picks: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Each entry's picks advanced through every league-season bracket it covers."""
-    brackets = entry_brackets(picks, seeds)
-    usable = bracket_picks(picks, brackets, seeds, ["entry_id", "season"])
+    """Each entry's picks advanced through every league-season bracket it covers.
+
+    A bracket is an entry, league and season with a pick for a pair of two teams seeded there;
+    the usable picks are stored once and both define the brackets and feed every round.
+    """
+    usable = cut_lineage(bracket_picks(picks, seeds, ["entry_id", "season"]))
+    brackets = usable.select(*ENTRY_KEYS).distinct()
     return resolve(prepared, brackets, usable, ENTRY_KEYS, ["entry_id", "season"])
 
 
@@ -161,7 +153,8 @@ def actual_bracket(slots: DataFrame, seeds: DataFrame, tourney_games: DataFrame)
     brackets = (seeds.select("league_id", "season", "team_id")
                 .join(played_teams.distinct(), ["season", "team_id"], "left_semi")
                 .select(*ACTUAL_KEYS).distinct())
-    picks = bracket_picks(actual_picks(tourney_games), brackets, seeds, ["season"])
+    picks = cut_lineage(bracket_picks(actual_picks(tourney_games), seeds, ["season"])
+                        .join(brackets, ACTUAL_KEYS, "left_semi"))
     return resolve(prepare_slots(slots, seeds), brackets, picks, ACTUAL_KEYS, ["season"])
 
 

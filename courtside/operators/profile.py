@@ -34,8 +34,26 @@ def _null(kind: str) -> Column:
     return F.lit(None).cast(kind)
 
 
+# Columns profiled per aggregate. A wider aggregate exceeds whole-stage code generation's field
+# limit and falls back to interpreted evaluation; each chunk reads only its own Parquet columns.
+PROFILE_CHUNK = 6
+
+
 def profile_columns(df: DataFrame, table_name: str, approximate: bool = False,
                     accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:
+    """One row per column, profiled in chunks of `PROFILE_CHUNK` columns; see `profile_chunk`."""
+    names = df.columns
+    parts = [profile_chunk(df.select(*[F.col(f"`{c}`") for c in names[i:i + PROFILE_CHUNK]]), table_name,
+                           approximate, accuracy, rsd)
+             for i in range(0, len(names), PROFILE_CHUNK)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def profile_chunk(df: DataFrame, table_name: str, approximate: bool = False,
+                  accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:
     """One row per column: missing counts and rate; numeric moments and quartiles; string lengths,
     empty, blank and distinct counts.
 
@@ -150,7 +168,11 @@ def approx_distinct_teams(games: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def missing_profile(df: DataFrame, matrix: str) -> DataFrame:
-    """NULL cells per column of one table, with the row count and complete rate."""
+    """NULL cells per column of one table, with the row count and complete rate.
+
+    One NULL count per column in one aggregate; below code generation's field limit up to about
+    a hundred columns.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count_if(F.col(f"`{c}`").isNull()).alias(f"_m{i}")
                                                  for i, c in enumerate(df.columns)]
     rows = [F.struct(F.lit(matrix).alias("matrix"), F.lit(c).alias("column_name"), F.col("_rows").alias("n_rows"),

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.storagelevel import StorageLevel
 
 # Settings that every job of the library expects. Adaptive execution re-plans joins from measured
 # sizes (broadcast only below the threshold, sort-merge beyond it) and splits skewed partitions.
@@ -80,3 +81,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
+
+
+def cut_lineage(df):
+    """Write `df` to the shared checkpoint folder and return the checkpointed DataFrame.
+
+    The rows are persisted first, so the checkpoint write reads them instead of computing them a
+    second time; once written, the persisted copy is released and reads come from the checkpoint,
+    which survives the loss of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
