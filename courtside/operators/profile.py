@@ -6,11 +6,12 @@ merge), turned into one row per column with `inline`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.schemas import GAME_SCHEMA
+from courtside.session import cut_lineage
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -34,6 +35,47 @@ def _null(kind: str) -> Column:
     return F.lit(None).cast(kind)
 
 
+def exact_quantiles(df: DataFrame, columns: list[str], quantiles=(0.25, 0.5, 0.75)) -> DataFrame:
+    """Exact quantiles of numeric columns: `(column_name, q, value)`, interpolating linearly at
+    0-based position `(n - 1) q` among the non-NULL values.
+
+    No task holds a column's values. The values are counted per distinct value (a partial
+    aggregate), the counts are range-partitioned and sorted, and each count learns how many values
+    precede it from running sums inside its partition plus the totals of earlier partitions (one
+    small row per partition and column). The two ranks around each position are then picked out
+    with a broadcast of the few target ranks.
+    """
+    spark = df.sparkSession
+    longs = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(f"`{c}`").cast("double").alias("v"))
+                                         for c in columns]))).where(F.col("v").isNotNull())
+    hist = longs.groupBy("c", "v").agg(F.count(F.lit(1)).alias("k"))
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = hist.repartitionByRange(n_parts, "c", "v").withColumn("_pid", F.spark_partition_id())
+    running = Window.partitionBy("_pid", "c").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    local = cut_lineage(ranged.withColumn("_run", F.sum("k").over(running)))
+    totals = local.groupBy("_pid", "c").agg(F.sum("k").alias("_tot"))
+    earlier = Window.partitionBy("c").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition and column.
+    offsets = totals.select("_pid", "c", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_off"))
+    counted = local.join(F.broadcast(offsets), ["_pid", "c"]).select(
+        "c", "v", "k", (F.col("_off") + F.col("_run") - F.col("k")).alias("_before"))
+    n = totals.groupBy("c").agg(F.sum("_tot").alias("n"))
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    pos = (F.col("n") - 1) * F.col("q")
+    targets = (n.select("c", "n", F.explode(qs).alias("q"))
+               .select("c", "q", (pos - F.floor(pos)).alias("frac"),
+                       F.inline(F.array(F.struct(F.lit("lo").alias("end"), F.floor(pos).cast("bigint").alias("r")),
+                                        F.struct(F.lit("hi").alias("end"), F.ceil(pos).cast("bigint").alias("r"))))))
+    # At most two target ranks per quantile and column: broadcast.
+    picked = (counted.join(F.broadcast(targets), "c")
+              .where((F.col("_before") <= F.col("r")) & (F.col("r") < F.col("_before") + F.col("k")))
+              .groupBy("c", "q").agg(F.max(F.when(F.col("end") == "lo", F.col("v"))).alias("lo"),
+                                      F.max(F.when(F.col("end") == "hi", F.col("v"))).alias("hi"),
+                                      F.max("frac").alias("frac")))
+    value = F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))
+    return picked.select(F.col("c").alias("column_name"), "q", value.alias("value"))
+
+
 # Columns profiled per aggregate. A wider aggregate exceeds whole-stage code generation's field
 # limit and falls back to interpreted evaluation; each chunk reads only its own Parquet columns.
 PROFILE_CHUNK = 6
@@ -49,7 +91,15 @@ def profile_columns(df: DataFrame, table_name: str, approximate: bool = False,
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    numeric = [f.name for f in df.schema.fields if column_kind(f.dataType) == "numeric"]
+    if approximate or not numeric:
+        return out
+    quart = (exact_quantiles(df, numeric).groupBy("column_name")
+             .agg(*[F.max(F.when(F.col("q") == q, F.col("value"))).alias(name)
+                    for q, name in ((0.25, "_p25"), (0.5, "_p50"), (0.75, "_p75"))]))
+    joined = out.join(quart, "column_name", "left")
+    return joined.select(*[F.col(f"_{c}").alias(c) if c in ("p25", "p50", "p75") else F.col(c)
+                           for c, _ in PROFILE_FIELDS])
 
 
 def profile_chunk(df: DataFrame, table_name: str, approximate: bool = False,
@@ -57,9 +107,9 @@ def profile_chunk(df: DataFrame, table_name: str, approximate: bool = False,
     """One row per column: missing counts and rate; numeric moments and quartiles; string lengths,
     empty, blank and distinct counts.
 
-    Quartiles are exact (linear interpolation at position `(n - 1) q`) unless `approximate`, which
-    uses mergeable quantile sketches (`percentile_approx`) and HyperLogLog distinct counts, for
-    tables too large to hold one column's distinct values in one task.
+    Exact quartiles (linear interpolation at position `(n - 1) q`) come from `exact_quantiles`;
+    with `approximate`, mergeable quantile sketches (`percentile_approx`) and HyperLogLog distinct
+    counts replace the exact quartiles and distinct counts, for tables too large to sort.
     """
     aggs, specs = [F.count(F.lit(1)).alias("_rows")], []
     for i, field in enumerate(df.schema.fields):
@@ -68,10 +118,10 @@ def profile_chunk(df: DataFrame, table_name: str, approximate: bool = False,
         aggs.append(F.count_if(c.isNull()).alias(p + "miss"))
         if kind == "numeric":
             x = c.cast("double")
-            quart = (F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy) if approximate
-                     else F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
             aggs += [F.avg(x).alias(p + "mean"), F.stddev_samp(x).alias(p + "sd"), F.min(x).alias(p + "min"),
-                     F.max(x).alias(p + "max"), quart.alias(p + "q")]
+                     F.max(x).alias(p + "max")]
+            if approximate:
+                aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(p + "q"))
         elif kind == "string":
             length = F.char_length(c)
             distinct = F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c)
@@ -90,15 +140,16 @@ def profile_chunk(df: DataFrame, table_name: str, approximate: bool = False,
         def pick(suffix, cast, ok):
             return F.col(p + suffix).cast(cast) if ok else _null(cast)
 
-        q = F.col(p + "q") if num else None
+        q = F.col(p + "q") if num and approximate else None
         rows.append(F.struct(
             F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), F.lit(kind).alias("type"),
             miss.cast("bigint").alias("n_missing"),
             (F.lit(1.0) - F.try_divide(miss, F.col("_rows"))).alias("complete_rate"),
             pick("mean", "double", num).alias("mean"), pick("sd", "double", num).alias("sd"),
             pick("min", "double", num).alias("min"),
-            (q[0] if num else _null("double")).alias("p25"), (q[1] if num else _null("double")).alias("p50"),
-            (q[2] if num else _null("double")).alias("p75"),
+            (q[0] if q is not None else _null("double")).alias("p25"),
+            (q[1] if q is not None else _null("double")).alias("p50"),
+            (q[2] if q is not None else _null("double")).alias("p75"),
             pick("max", "double", num).alias("max"),
             pick("minlen", "int", txt).alias("min_len"), pick("maxlen", "int", txt).alias("max_len"),
             (F.when(F.col("_rows") > miss, F.col(p + "empty")) if txt else _null("bigint")).cast("bigint")
