@@ -21,7 +21,7 @@ from courtside.operators import profile as pf
 from courtside.operators import winners as wn
 from courtside.plans.model import CUTOFF, FINAL_TREES, SEARCH_TREES
 from courtside.schemas import SCHEMAS
-from courtside.session import checkpoint_root, path_exists
+from courtside.session import path_exists, shared_root
 from courtside.sources.csv_folder import ingest_raw_folder as ingest_csv_folder
 from courtside.sources.csv_folder import write_csv
 from courtside.sources.stage import read_stage, write_stage
@@ -33,7 +33,7 @@ SUBMISSION_HEADER = ["ID", "Pred"]
 def stage_root(spark: SparkSession, folder: str, job: str) -> str:
     """The stable stage folder of `job` for the input `folder`."""
     key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark).rstrip('/')}/{job}-{key}"
+    return f"{shared_root(spark).rstrip('/')}/{job}-{key}"
 
 
 def finished(spark: SparkSession, table_path: str) -> bool:
@@ -190,7 +190,7 @@ def train_tune_submit(spark: SparkSession, folder: str, stage: str | None = None
     training = ft.training_matrix(tourney, feats, cat.seeds)
     scoring = ft.scoring_matrix(parsed, feats, cat.seeds)
     # The grid results of this input are shared with the grid search job on the same folder.
-    store = md.grid_store(checkpoint_root(spark), folder, f"{cutoff}|{search_trees}")
+    store = md.grid_store(shared_root(spark), folder, md.grid_tag(cutoff, search_trees))
     return _train_tune_submit(spark, training, scoring, cat, stage, cutoff, search_trees, final_trees, store)
 
 

@@ -53,6 +53,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder itself (`spark.checkpoint.dir`), stable across sessions.
+
+    Stage tables that later sessions should find (stored grid results, stage folders keyed by
+    input) live here; the per-session checkpoint folder is used when no folder is configured.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured.rstrip("/") if configured else checkpoint_root(spark)
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run's stage tables, inside the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
