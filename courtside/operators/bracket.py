@@ -1,7 +1,7 @@
 """Elimination brackets: many brackets resolved together, labelled, ordered and drawn as edges.
 
 A bracket is identified by `keys` (an entry, league and season for predicted brackets; a league
-and season for the actual one). All brackets advance in one job: the driver loops over the
+and season for the actual one). All brackets advance in one job: the Spark driver loops over the
 bracket rounds (at most ten, read from the slot names), and each round is a few joins over the
 slot table of every bracket at once. The state is checkpointed after every round, so the plan
 never grows with the number of rounds and a lost executor recomputes at most one round.

@@ -96,7 +96,7 @@ def feature_partition_refresh(spark: SparkSession, store: str, batch: DataFrame)
 
 def submission_report(submission: DataFrame, template: DataFrame) -> dict:
     """Check of a submission against its template: same columns in order, same row count, no
-    template id missing and no id extra. Four scalar aggregates; only their values reach the driver."""
+    template id missing and no id extra. Four scalar aggregates; only their values reach the Spark driver."""
     ids_t, ids_s = template.select("id").distinct(), submission.select("id").distinct()
     report = {
         "columns_match": [c.lower() for c in submission.columns] == [c.lower() for c in template.columns],
