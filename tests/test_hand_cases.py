@@ -16,6 +16,7 @@ from courtside.operators import explore as ex
 from courtside.operators import features as ft
 from courtside.operators import model as md
 from courtside.operators import pairs as pr
+from courtside.operators import profile as pf
 from courtside.operators import records as rc
 from courtside.operators import winners as wn
 from helpers import game_rows
@@ -189,3 +190,39 @@ def test_overall_seed_order(spark):
     assert sorted(order) == list(range(1, 65))
     assert [order[i] for i in range(1, 9)] == ["Y01", "Z01", "W01", "X01", "X02", "W02", "Z02", "Y02"]
     assert order[64] == "Y16"
+
+
+def _teams(spark, rows):
+    return spark.createDataFrame(rows, "team_id bigint, team_name string, league_id bigint, first_d1_season int, "
+                                       "last_d1_season int")
+
+
+def test_submission_check_counts(spark):
+    teams = _teams(spark, [(1, "A", 7, 2000, 2024), (2, "B", 7, 2000, 2024), (3, "C", 7, 2000, 2024)])
+    template = spark.createDataFrame([("2024_1_2", 0.5), ("2024_1_3", 0.5), ("2024_2_3", 0.5)], "id string, pred double")
+    # Made-up entry rows: a padded id, a repeat, a NULL pred, an out-of-range pred and an unknown team.
+    entries = spark.createDataFrame(
+        [(5, " 2024_1_2 ", 0.4), (5, "2024_1_3", None), (5, "2024_1_3", None), (5, "2024_2_3", 1.2),
+         (5, "2024_9_10", 0.5)], "entry_id bigint, id string, pred double")
+    rows = {r.league_id: r for r in ck.check_submission(entries, [template], teams).collect()}
+    league = rows[7]
+    assert (league.n_rows, league.n_expected, league.n_missing, league.n_extra, league.n_repeated,
+            league.n_null_pred, league.n_out_of_range, league.passed) == (4, 3, 1, 1, 1, 2, 1, False)
+    unknown = rows[None]
+    assert (unknown.n_rows, unknown.n_expected, unknown.n_extra, unknown.passed) == (1, 0, 1, False)
+
+
+def test_unique_team_checks(spark):
+    teams = _teams(spark, [(1, "Ashford", 7, 2000, 2024), (2, "Ashford ", 7, 2000, 2024), (3, "Ashford", 7, 2000, 2024),
+                           (3, "Ashford", 7, 2000, 2024)])
+    got = {(r.check, r.value): r.n for r in ck.check_unique_teams(teams).collect()}
+    assert got == {("team_id", "3"): 2, ("team_name", "Ashford"): 3, ("team_id_name", "3|Ashford"): 2}
+
+
+def test_constant_histogram_has_one_bin(spark):
+    games = game_rows(spark, [(2020, d, 1, 70, 2, 70 - d, "H", (1,) * 6, (1,) * 6) for d in (1, 2, 3)])
+    rows = {(r.measure, r.bin): r for r in pf.score_histograms(games).collect()}
+    assert [k for k in rows if k[0] == "w_score"] == [("w_score", 1)]
+    assert rows[("w_score", 1)].bin_lo == rows[("w_score", 1)].bin_hi == 70 and rows[("w_score", 1)].n == 3
+    margins = sorted((k[1], r.n) for k, r in rows.items() if k[0] == "margin")
+    assert len(margins) == 30 and margins[0] == (1, 1) and margins[-1] == (30, 1) and sum(n for _, n in margins) == 3
