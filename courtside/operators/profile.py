@@ -23,6 +23,25 @@ PROFILE_FIELDS = [
 ]
 
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _exact_sd(c: Column) -> Column:
+    """Sample standard deviation of an integer column from exact decimal sums.
+
+    `n * sum(x^2) - sum(x)^2` is exact in 38-digit decimals, so large values with a small spread
+    (such as ids) keep their precision; if a sum would overflow, the double-based
+    `stddev_samp` is used instead.
+    """
+    x = c.cast("decimal(38,0)")
+    n = F.count(c).cast("decimal(38,0)")
+    num = F.try_subtract(F.try_multiply(n, F.try_sum(F.try_multiply(x, x))), F.try_multiply(F.try_sum(x), F.try_sum(x)))
+    nd = F.count(c).cast("double")
+    exact = F.sqrt(num.cast("double") / (nd * (nd - 1)))
+    return F.when(F.count(c) < 2, F.lit(None).cast("double")).when(num.isNotNull(), exact).otherwise(
+        F.stddev_samp(c.cast("double")))
+
+
 def column_kind(dtype: T.DataType) -> str:
     if isinstance(dtype, _NUMERIC):
         return "numeric"
@@ -118,7 +137,8 @@ def profile_chunk(df: DataFrame, table_name: str, approximate: bool = False,
         aggs.append(F.count_if(c.isNull()).alias(p + "miss"))
         if kind == "numeric":
             x = c.cast("double")
-            aggs += [F.avg(x).alias(p + "mean"), F.stddev_samp(x).alias(p + "sd"), F.min(x).alias(p + "min"),
+            sd = _exact_sd(c) if isinstance(field.dataType, _INTEGRAL) else F.stddev_samp(x)
+            aggs += [F.avg(x).alias(p + "mean"), sd.alias(p + "sd"), F.min(x).alias(p + "min"),
                      F.max(x).alias(p + "max")]
             if approximate:
                 aggs.append(F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias(p + "q"))
@@ -238,11 +258,22 @@ def matrix_missing_profile(training: DataFrame, scoring: DataFrame) -> DataFrame
     return missing_profile(training, "training").unionByName(missing_profile(scoring, "scoring"))
 
 
-def profile_columns_sql(table: str, columns: list[tuple[str, str]]) -> str:
-    """Reference SQL for the exact profile of `table`, given `(column, kind)` pairs."""
+def sd_sql(c: str, integral: bool) -> str:
+    """Reference SQL of the sample standard deviation; exact 128-bit sums for integer columns."""
+    if not integral:
+        return f"stddev_samp(CAST({c} AS DOUBLE))"
+    h = f"CAST({c} AS HUGEINT)"
+    return (f"CASE WHEN count({c}) >= 2 THEN sqrt(CAST(count({c}) * sum({h} * {h}) - sum({h}) * sum({h}) AS DOUBLE) "
+            f"/ (CAST(count({c}) AS DOUBLE) * (count({c}) - 1))) END")
+
+
+def profile_columns_sql(table: str, columns: list[tuple[str, str]], integer_columns=frozenset()) -> str:
+    """Reference SQL for the exact profile of `table`, given `(column, kind)` pairs and the
+    names of its integer columns."""
     parts = []
     for name, kind in columns:
         c = f'"{name}"'
+        integral = name in integer_columns
         num, txt = kind == "numeric", kind == "string"
         dbl = f"CAST({c} AS DOUBLE)"
         nz = "CASE WHEN count({c}) > 0 THEN {v} END"
@@ -250,7 +281,7 @@ def profile_columns_sql(table: str, columns: list[tuple[str, str]]) -> str:
             f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{kind}' AS type, "
             f"count(*) FILTER (WHERE {c} IS NULL) AS n_missing, "
             f"CASE WHEN count(*) > 0 THEN 1 - (count(*) FILTER (WHERE {c} IS NULL)) / count(*) END AS complete_rate, "
-            + (f"avg({dbl}) AS mean, stddev_samp({dbl}) AS sd, min({dbl}) AS min, "
+            + (f"avg({dbl}) AS mean, {sd_sql(c, integral)} AS sd, min({dbl}) AS min, "
                f"quantile_cont({dbl}, 0.25) AS p25, quantile_cont({dbl}, 0.5) AS p50, "
                f"quantile_cont({dbl}, 0.75) AS p75, max({dbl}) AS max, "
                if num else
@@ -296,4 +327,19 @@ def _regular_games_columns() -> list[tuple[str, str]]:
     return [(f.name, column_kind(f.dataType)) for f in GAME_SCHEMA.fields]
 
 
-PROFILE_REGULAR_GAMES_SQL = profile_columns_sql("regular_games", _regular_games_columns())
+PROFILE_REGULAR_GAMES_SQL = profile_columns_sql(
+    "regular_games", _regular_games_columns(),
+    {f.name for f in GAME_SCHEMA.fields if isinstance(f.dataType, _INTEGRAL)})
+
+
+def matrix_missing_profile_sql(training_sql: str, training_columns: list[str], scoring_sql: str,
+                               scoring_columns: list[str]) -> str:
+    """Reference SQL for the missing-cell report of the two matrices."""
+    parts = []
+    for label, cols in (("training", training_columns), ("scoring", scoring_columns)):
+        for c in cols:
+            parts.append(f"SELECT '{label}' AS matrix, '{c}' AS column_name, count(*) AS n_rows, "
+                         f"count(*) - count({c}) AS n_missing, "
+                         f"CASE WHEN count(*) > 0 THEN 1 - (count(*) - count({c})) / count(*) END AS complete_rate "
+                         f"FROM {label}_m")
+    return f"WITH training_m AS ({training_sql}), scoring_m AS ({scoring_sql}) " + " UNION ALL ".join(parts)
