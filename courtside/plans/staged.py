@@ -189,17 +189,17 @@ def train_tune_submit(spark: SparkSession, folder: str, stage: str | None = None
     feats, tourney, parsed = _matrices_from(cat, "submission_template")
     training = ft.training_matrix(tourney, feats, cat.seeds)
     scoring = ft.scoring_matrix(parsed, feats, cat.seeds)
-    # The grid results of this input are shared with the grid search job on the same folder.
-    store = md.grid_store(shared_root(spark), folder, md.grid_tag(cutoff, search_trees))
-    return _train_tune_submit(spark, training, scoring, cat, stage, cutoff, search_trees, final_trees, store)
+    return _train_tune_submit(spark, training, scoring, cat, stage, cutoff, search_trees, final_trees)
 
 
-def _train_tune_submit(spark, training, scoring, cat, stage, cutoff, search_trees, final_trees,
-                       store: str | None = None) -> DataFrame:
+def _train_tune_submit(spark, training, scoring, cat, stage, cutoff, search_trees, final_trees) -> DataFrame:
     features = md.feature_list(training, scoring)
     split = md.temporal_split(training, cutoff)
     grid = md.parameter_grid(spark, len(features))
-    results = md.grid_search(split, features, grid, store or f"{stage}/grid_results", search_trees)
+    # Grid results are shared by every job that tunes on the same labelled rows and settings.
+    store = md.grid_store(shared_root(spark), split.select(*md.SPLIT_KEYS, md.LABEL, "split", *features),
+                          md.grid_tag(cutoff, search_trees))
+    results = md.grid_search(split, features, grid, store, search_trees)
     write_stage(md.tuning_top(results, 10), f"{stage}/tuning_top10")
     top = read_stage(spark, f"{stage}/tuning_top10")
     params = md.best_params(top, final_trees)
