@@ -101,8 +101,11 @@ PROFILE_CHUNK = 6
 
 
 def profile_columns(df: DataFrame, table_name: str, approximate: bool = False,
-                    accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:
-    """One row per column, profiled in chunks of `PROFILE_CHUNK` columns; see `profile_chunk`."""
+                    accuracy: int = 1000, rsd: float = 0.01) -> DataFrame:
+    """One row per column, profiled in chunks of `PROFILE_CHUNK` columns; see `profile_chunk`.
+
+    The sketched quartiles' rank error is at most n / `accuracy` (0.001 n by default).
+    """
     names = df.columns
     parts = [profile_chunk(df.select(*[F.col(f"`{c}`") for c in names[i:i + PROFILE_CHUNK]]), table_name,
                            approximate, accuracy, rsd)
@@ -122,7 +125,7 @@ def profile_columns(df: DataFrame, table_name: str, approximate: bool = False,
 
 
 def profile_chunk(df: DataFrame, table_name: str, approximate: bool = False,
-                  accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:
+                  accuracy: int = 1000, rsd: float = 0.01) -> DataFrame:
     """One row per column: missing counts and rate; numeric moments and quartiles; string lengths,
     empty, blank and distinct counts.
 

@@ -50,3 +50,13 @@ def test_approx_profile_matches_exact_fields(spark, odd):
                (e.n_missing, e.min, e.max, e.min_len, e.max_len, e.n_empty, e.n_blank)
         if e.n_distinct is not None:
             assert abs(a.n_distinct - e.n_distinct) <= 0.05 * e.n_distinct
+
+
+def test_approx_profile_quartiles_within_rank_error(spark, sf001):
+    games = Catalog(spark, sf001).regular_games
+    approx = {r.column_name: r for r in pf.profile_columns(games, "regular_games", approximate=True).collect()}
+    rows = games.select("w_score", "l_score", "w_stl").collect()
+    for name in ("w_score", "l_score", "w_stl"):
+        values = [r[name] for r in rows if r[name] is not None]
+        for q, got in ((0.25, approx[name].p25), (0.5, approx[name].p50), (0.75, approx[name].p75)):
+            assert _ranks_ok(values, got, q, len(values)), (name, q, got)
