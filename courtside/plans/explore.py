@@ -85,9 +85,11 @@ def approx_distinct_teams(spark: SparkSession, folder: str) -> DataFrame:
 def matrix_missing_profile(spark: SparkSession, folder: str, template: str = "submission_template") -> DataFrame:
     """Missing cells per column of the training and scoring matrices."""
     cat = Catalog(spark, folder)
-    feats = ft.team_features(ft.season_stats(cat.regular_games))
+    parsed = pr.parse_pair_keys(cat[template])
+    keys = ft.pair_team_keys(ft.tourney_pairs(cat.tourney_games), parsed)
+    feats = ft.team_features(ft.season_stats(cat.regular_games, only=keys))
     training = ft.training_matrix(cat.tourney_games, feats, cat.seeds)
-    scoring = ft.scoring_matrix(pr.parse_pair_keys(cat[template]), feats, cat.seeds)
+    scoring = ft.scoring_matrix(parsed, feats, cat.seeds)
     return pf.matrix_missing_profile(training, scoring)
 
 

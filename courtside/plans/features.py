@@ -76,18 +76,21 @@ def seed_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def seeded_team_features(spark: SparkSession, folder: str) -> DataFrame:
     """Season features and seed number of every seeded team."""
     cat = Catalog(spark, folder)
-    return ft.seeded_team_features(cat.seeds, ft.team_features(ft.season_stats(cat.regular_games)))
+    feats = ft.team_features(ft.season_stats(cat.regular_games, only=cat.seeds))
+    return ft.seeded_team_features(cat.seeds, feats)
 
 
 def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """One labelled row per tournament game with both teams' features and seed numbers."""
     cat = Catalog(spark, folder)
-    feats = ft.team_features(ft.season_stats(cat.regular_games))
+    keys = ft.pair_team_keys(ft.tourney_pairs(cat.tourney_games))
+    feats = ft.team_features(ft.season_stats(cat.regular_games, only=keys))
     return ft.training_matrix(cat.tourney_games, feats, cat.seeds)
 
 
 def scoring_matrix(spark: SparkSession, folder: str, template: str = "submission_template") -> DataFrame:
     """One row per template pair with both teams' features and seed numbers."""
     cat = Catalog(spark, folder)
-    feats = ft.team_features(ft.season_stats(cat.regular_games))
-    return ft.scoring_matrix(pr.parse_pair_keys(cat[template]), feats, cat.seeds)
+    parsed = pr.parse_pair_keys(cat[template])
+    feats = ft.team_features(ft.season_stats(cat.regular_games, only=ft.pair_team_keys(parsed)))
+    return ft.scoring_matrix(parsed, feats, cat.seeds)

@@ -46,9 +46,13 @@ def ingest_raw_folder(spark: SparkSession, raw_folder: str, stage_folder: str) -
     return ingest_csv_folder(spark, raw_folder, stage_folder)
 
 
-def _matrices_from(cat, template: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    feats = ft.team_features(ft.season_stats(cat.regular_games))
-    return feats, cat.tourney_games, pr.parse_pair_keys(cat[template])
+def _matrices_from(cat, template: str, all_teams: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Team features, tournament games and the parsed template; features are aggregated only for
+    the teams of the games and the template unless `all_teams`."""
+    parsed = pr.parse_pair_keys(cat[template])
+    keys = None if all_teams else ft.pair_team_keys(ft.tourney_pairs(cat.tourney_games), parsed)
+    feats = ft.team_features(ft.season_stats(cat.regular_games, only=keys))
+    return feats, cat.tourney_games, parsed
 
 
 def build_feature_matrices(spark: SparkSession, folder: str, stage: str | None = None,
@@ -61,7 +65,7 @@ def build_feature_matrices(spark: SparkSession, folder: str, stage: str | None =
     """
     stage = stage or stage_root(spark, folder, "matrices")
     cat = Catalog(spark, folder)
-    feats, tourney, parsed = _matrices_from(cat, template)
+    feats, tourney, parsed = _matrices_from(cat, template, all_teams=True)
     write_stage(feats, f"{stage}/team_features", replace_seasons_only=True)
     stored_feats = read_stage(spark, f"{stage}/team_features", feats.columns)
     training = ft.training_matrix(tourney, stored_feats, cat.seeds)
