@@ -23,3 +23,27 @@ def test_records_stream_with_restart(spark, odd):
     again = live.live_season_records(spark, src, work)
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, rc.season_records(games).collect()))
     assert os.path.isdir(os.path.join(work, "checkpoint"))
+
+
+def _files(df, parts):
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    df.repartition(parts).write.mode("append").parquet(src)
+    return src
+
+
+def test_team_stats_stream_equals_batch(spark, odd):
+    from courtside.operators import features as ft
+    games = Catalog(spark, odd).regular_games
+    got = live.live_team_stats(spark, _files(games, 4), tempfile.mkdtemp(prefix="stream-work-"))
+    assert got.columns == ft.season_stats(games).columns
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, ft.season_stats(games).collect()))
+
+
+def test_entry_check_stream_equals_batch(spark, odd):
+    from courtside.operators import checks as ck
+    cat = Catalog(spark, odd)
+    templates = [cat.backtest_template, cat.submission_template]
+    got = live.live_entry_check(spark, _files(cat.entries, 5), templates, cat.teams,
+                                tempfile.mkdtemp(prefix="stream-work-"))
+    want = ck.check_submission(cat.entries, templates, cat.teams)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
