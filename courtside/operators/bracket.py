@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.keys import display_label, slot_round
+from courtside.operators.features import seed_numbers
 from courtside.session import checkpoint_root, cut_lineage
 
 ENTRY_KEYS = ["entry_id", "league_id", "season"]
@@ -376,3 +377,41 @@ def bracket_pick_accuracy_sql(entry_sql: str, actual_sql: str) -> str:
             "FROM e LEFT JOIN a ON a.league_id = e.league_id AND a.season = e.season AND a.slot = e.slot AND a.side = 'strong' "
             "WHERE e.side = 'strong' AND EXISTS (SELECT 1 FROM a a2 WHERE a2.league_id = e.league_id AND a2.season = e.season) "
             "GROUP BY 1, 2, 3, 4")
+
+
+def seed_line_win_rates(tourney_games: DataFrame, seeds: DataFrame) -> DataFrame:
+    """How often the better seed line wins, per pair of seed lines, over all played tournament games.
+
+    A team's line in a season is its best (lowest) seed number. Games between two teams of the
+    same line, or with a team without a seed, are left out. One row per `(better_line, worse_line)`
+    with the games played and the share won by the better line.
+    """
+    lines = (seed_numbers(seeds).where(F.col("seed_num").isNotNull())
+             .groupBy("season", "team_id").agg(F.min("seed_num").alias("line")))
+    w = lines.select("season", F.col("team_id").alias("w_team_id"), F.col("line").alias("w_line"))
+    lo = lines.select("season", F.col("team_id").alias("l_team_id"), F.col("line").alias("l_line"))
+    games = (tourney_games.select("season", "w_team_id", "l_team_id")
+             .join(w, ["season", "w_team_id"]).join(lo, ["season", "l_team_id"])
+             .where(F.col("w_line") != F.col("l_line")))
+    better = F.least("w_line", "l_line")
+    return (games.groupBy(better.alias("better_line"), F.greatest("w_line", "l_line").alias("worse_line"))
+            .agg(F.count(F.lit(1)).alias("n_games"),
+                 F.count_if(F.col("w_line") < F.col("l_line")).alias("n_better_won"))
+            .select(F.col("better_line").cast("int"), F.col("worse_line").cast("int"), "n_games", "n_better_won",
+                    (F.col("n_better_won") / F.col("n_games")).alias("better_win_share")))
+
+
+SEED_LINE_WIN_RATES_SQL = """
+WITH sn AS (SELECT season, team_id,
+                   min(CASE WHEN regexp_matches(regexp_replace(seed, '[^0-9.\\-]', '', 'g'), '^[+-]?[0-9]+$')
+                            THEN TRY_CAST(regexp_replace(seed, '[^0-9.\\-]', '', 'g') AS INTEGER) END) AS line
+            FROM seeds GROUP BY season, team_id),
+g AS (SELECT w.line AS w_line, l.line AS l_line FROM tourney_games t
+      JOIN sn w ON w.season = t.season AND w.team_id = t.w_team_id
+      JOIN sn l ON l.season = t.season AND l.team_id = t.l_team_id
+      WHERE w.line IS NOT NULL AND l.line IS NOT NULL AND w.line <> l.line)
+SELECT CAST(least(w_line, l_line) AS INTEGER) AS better_line, CAST(greatest(w_line, l_line) AS INTEGER) AS worse_line,
+       count(*) AS n_games, count(*) FILTER (WHERE w_line < l_line) AS n_better_won,
+       (count(*) FILTER (WHERE w_line < l_line)) / count(*) AS better_win_share
+FROM g GROUP BY 1, 2
+"""

@@ -75,3 +75,9 @@ def slot_lookup(spark: SparkSession, folder: str, entry_id: int | None = None, l
         entry_id, league_id, season = default_slot_request(labelled)
     request = bk.slot_request(spark, entry_id, league_id, season, pattern, region, seed)
     return bk.slot_lookup(labelled, request)
+
+
+def seed_line_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the better seed line wins, per pair of seed lines, over all played tournament games."""
+    cat = Catalog(spark, folder)
+    return bk.seed_line_win_rates(cat.tourney_games, cat.seeds)
