@@ -415,3 +415,52 @@ SELECT CAST(least(w_line, l_line) AS INTEGER) AS better_line, CAST(greatest(w_li
        (count(*) FILTER (WHERE w_line < l_line)) / count(*) AS better_win_share
 FROM g GROUP BY 1, 2
 """
+
+
+def upset_rates(actual_resolved: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Share of decided games won by the worse seed line, per league, season and round.
+
+    Uses the actual bracket; a team's line is its lowest seed number in the season. Games between
+    teams of the same line, or with a side whose line is unknown, are left out.
+    """
+    def side(name: str) -> Column:
+        return F.max(F.when(F.col("side") == name, F.col("team_id")))
+
+    games = actual_resolved.groupBy("league_id", "season", "slot", "round").agg(
+        side("strong").alias("a"), side("weak").alias("b"), F.max("winner_id").alias("winner_id"))
+    lines = (seed_numbers(seeds).where(F.col("seed_num").isNotNull())
+             .groupBy("season", "team_id").agg(F.min("seed_num").alias("line")))
+    la = lines.select("season", F.col("team_id").alias("a"), F.col("line").alias("a_line"))
+    lb = lines.select("season", F.col("team_id").alias("b"), F.col("line").alias("b_line"))
+    decided = (games.where(F.col("winner_id").isNotNull())
+               .join(la, ["season", "a"]).join(lb, ["season", "b"])
+               .where(F.col("a_line") != F.col("b_line")))
+    winner_line = F.when(F.col("winner_id") == F.col("a"), F.col("a_line")).otherwise(F.col("b_line"))
+    upset = winner_line > F.least("a_line", "b_line")
+    return (decided.groupBy("league_id", "season", "round")
+            .agg(F.count(F.lit(1)).alias("n_games"), F.count_if(upset).alias("n_upsets"))
+            .select("league_id", "season", F.col("round").cast("int"), "n_games", "n_upsets",
+                    (F.col("n_upsets") / F.col("n_games")).alias("upset_share")))
+
+
+def upset_rates_sql(actual_sql: str) -> str:
+    """Reference SQL for the upset share per league, season and round of the actual bracket."""
+    return f"""
+WITH a AS ({actual_sql}),
+sn AS (SELECT season, team_id,
+              min(CASE WHEN regexp_matches(regexp_replace(seed, '[^0-9.\\-]', '', 'g'), '^[+-]?[0-9]+$')
+                       THEN TRY_CAST(regexp_replace(seed, '[^0-9.\\-]', '', 'g') AS INTEGER) END) AS line
+       FROM seeds GROUP BY season, team_id),
+g AS (SELECT league_id, season, slot, round, max(CASE WHEN side = 'strong' THEN team_id END) AS ta,
+             max(CASE WHEN side = 'weak' THEN team_id END) AS tb, max(winner_id) AS winner_id
+      FROM a GROUP BY 1, 2, 3, 4),
+d AS (SELECT g.*, x.line AS a_line, y.line AS b_line FROM g
+      JOIN sn x ON x.season = g.season AND x.team_id = g.ta
+      JOIN sn y ON y.season = g.season AND y.team_id = g.tb
+      WHERE g.winner_id IS NOT NULL AND x.line IS NOT NULL AND y.line IS NOT NULL AND x.line <> y.line)
+SELECT league_id, season, CAST(round AS INTEGER) AS round, count(*) AS n_games,
+       count(*) FILTER (WHERE CASE WHEN winner_id = ta THEN a_line ELSE b_line END > least(a_line, b_line)) AS n_upsets,
+       (count(*) FILTER (WHERE CASE WHEN winner_id = ta THEN a_line ELSE b_line END > least(a_line, b_line))) / count(*)
+           AS upset_share
+FROM d GROUP BY 1, 2, 3
+"""

@@ -81,3 +81,9 @@ def seed_line_win_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often the better seed line wins, per pair of seed lines, over all played tournament games."""
     cat = Catalog(spark, folder)
     return bk.seed_line_win_rates(cat.tourney_games, cat.seeds)
+
+
+def upset_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of played tournament games won by the worse seed line, per league, season and round."""
+    cat = Catalog(spark, folder)
+    return bk.upset_rates(bk.actual_bracket(cat.slots, cat.seeds, cat.tourney_games), cat.seeds)
