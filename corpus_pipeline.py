@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.llm import decontamination, packing, quality, secrets, simhash
+from courtside.llm import credentials, decontamination, packing, quality, simhash
 from courtside.llm.queries import TOKENIZER_NAME, read_table
 from courtside.session import work_folder
 
@@ -33,7 +33,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep every document, with credentials masked in its text."""
-    return secrets.mask_secrets(docs, secrets.learn_formats(docs))
+    return credentials.mask_secrets(docs, credentials.learn_formats(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -33,3 +33,19 @@ def best_match(masks: dict[int, int], length: int, text: Sequence[int]) -> tuple
         if distance < best[0]:
             best = (distance, n)
     return best
+
+
+def edit_distance(a: Sequence[int], b: Sequence[int]) -> int:
+    """The least number of words to insert, delete or replace that turns `a` into `b`."""
+    if not a or not b:
+        return len(a) + len(b)
+    masks, full, top = word_masks(a), (1 << len(a)) - 1, 1 << len(a) - 1
+    up, down, distance = full, 0, len(a)
+    for word in b:
+        equal = masks.get(word, 0)
+        zero = (((equal & up) + up) ^ up) | equal | down
+        right, left = down | ~(zero | up) & full, up & zero
+        distance += bool(right & top) - bool(left & top)
+        right, left = right << 1 & full | 1, left << 1 & full
+        up, down = left | ~(zero | right) & full, right & zero
+    return distance

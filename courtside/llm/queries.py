@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import (decontamination, language_model, packing, quality, secrets, sharding, simhash, token_counts,
-                           vector_search)
+from courtside.llm import (credentials, decontamination, language_model, packing, passages, quality, sharding, simhash,
+                           token_counts, vector_search)
 
 SHARDS = tuple(f"shard-{n:03d}" for n in range(256))
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -36,6 +36,11 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds too."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
 def secret_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many credentials of each known pattern it holds, and where all of them stand.
 
@@ -43,7 +48,7 @@ def secret_digests(spark: SparkSession, folder: str) -> DataFrame:
     the known patterns alone.
     """
     docs = read_table(spark, folder, "documents")
-    found = secrets.scan_documents(docs, secrets.learn_formats(docs))
+    found = credentials.scan_documents(docs, credentials.learn_formats(docs))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("found", lambda s: s["kind"] != "format")
