@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -108,14 +109,14 @@ def pack_task(documents: Iterator[tuple], size: int, first_id: int) -> Iterator[
                 sequence, offset = sequence + 1, 0
 
 
-def tokenizer_encoder(definition: str) -> Callable[[list[bytes]], list[np.ndarray]]:
+def tokenizer_encoder(definition: str) -> Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]:
     """An encoder of chunks by the `tokenizers` library, from a tokenizer's JSON definition."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
 
-    def encode(chunks: list[bytes]) -> list[np.ndarray]:
-        found = tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)
-        return [np.array(f.ids, np.int32) for f in found]
+    def encode(chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        found = [f.ids for f in tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64)
 
     return encode
 

@@ -86,8 +86,8 @@ class RaggedMerger:
             symbols, owner = symbols[left], owner[left]
         return counts
 
-    def count_tokens(self, chunks: list[bytes]) -> list[np.ndarray]:
-        """The token count of each chunk, as an array of one; a special string is a single token."""
+    def count_tokens(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The token count of each chunk, one number for each; a special string is a single token."""
         pieces, owner = [], []
         counts = np.zeros(len(chunks), np.int64)
         for n, chunk in enumerate(chunks):
@@ -100,7 +100,7 @@ class RaggedMerger:
                     owner.append(n)
         if pieces:
             counts += np.bincount(owner, self.count_symbols(pieces), len(chunks)).astype(np.int64)
-        return list(counts[:, None])
+        return counts, np.ones(len(chunks), np.int64)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT) -> DataFrame:
