@@ -1,10 +1,7 @@
 """Elimination brackets: many brackets resolved together, labelled, ordered and drawn as edges.
 
 A bracket is identified by `keys` (an entry, league and season for predicted brackets; a league
-and season for the actual one). All brackets advance in one job: the Spark driver loops over the
-bracket rounds (at most ten, read from the slot names), and each round is a few joins over the
-slot table of every bracket at once. The state is checkpointed after every round, so the plan
-never grows with the number of rounds and a lost executor recomputes at most one round.
+and season for the actual one). All brackets are played in one job, each in its own row.
 """
 
 from __future__ import annotations
@@ -14,7 +11,6 @@ from pyspark.sql import functions as F
 
 from courtside.functions.keys import display_label, slot_round
 from courtside.operators.features import seed_numbers
-from courtside.session import checkpoint_root, cut_lineage
 
 ENTRY_KEYS = ["entry_id", "league_id", "season"]
 ACTUAL_KEYS = ["league_id", "season"]
@@ -64,74 +60,43 @@ def bracket_picks(picks: DataFrame, seeds: DataFrame, pick_keys: list[str]) -> D
             .select(*pick_keys, "league_id", "lower_id", "higher_id", "winner_id"))
 
 
-def resolve(prepared: DataFrame, brackets: DataFrame, picks: DataFrame, keys: list[str],
-            pick_keys: list[str]) -> DataFrame:
-    """Advance every bracket round by round; returns the prepared side rows with teams and winners.
+def resolve(prepared: DataFrame, picks: DataFrame, keys: list[str]) -> DataFrame:
+    """Play every bracket from the first round to the last; returns the side rows with teams and winners.
 
-    `brackets` holds one row per bracket (`keys`, which include `league_id` and `season`), and
-    `picks` one winner per `(pick_keys, lower_id, higher_id)`; every round reads the picks, so
-    callers pass them stored (`cut_lineage`). A slot's winner is the pick for its
-    two teams; with a team missing, or no winner for the pair, the slot and every slot it feeds
-    stay undecided.
+    `picks` hold one winner per pair of seeded teams and bracket (`keys`, which include `league_id`
+    and `season`). A bracket has 67 slots and at most one pick per pair of its 68 teams, so both are
+    gathered in its row once, and a fold over the slots in round order carries the winners so far. A
+    slot's winner is the pick for its two teams; with a team missing, or no winner for the pair, the
+    slot and every slot it feeds stay undecided.
     """
-    spark: SparkSession = prepared.sparkSession
-    checkpoint_root(spark)
-    slot_rows = _slot_rows(prepared)
-    rounds = sorted(r[0] for r in slot_rows.select("round").distinct().collect() if r[0] is not None)
-    # Which slot each side feeds: two rows per slot of a league-season, a static table bounded by
-    # the bracket size, so joining the round's winners to it is a broadcast join.
-    feeds = slot_rows.select("league_id", "season", F.inline(F.array(
-        *[F.struct(F.col(col).alias("feeder"), F.col("slot").alias("target"), F.lit(side).alias("side"))
-          for side, col in SIDES])))
-    picks = picks.select(*pick_keys, "lower_id", "higher_id", "winner_id")
-    slot_key = [*keys, "slot"]
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The state stays hash-partitioned on its join key through every round (a checkpoint keeps
-    # the partitioning), so each round's join shuffles only the round's updates.
-    state = (brackets.select(*keys).distinct()
-             .join(slot_rows, ["league_id", "season"])
-             .withColumn("winner_id", F.lit(None).cast("bigint"))
-             .repartition(n_parts, *slot_key))
-    state = cut_lineage(state)
-    s, w = F.col("strong_team"), F.col("weak_team")
-    for r in rounds:
-        games = (state.where(F.col("round") == r)
-                 .where(s.isNotNull() & w.isNotNull())
-                 .select(*keys, "slot", F.least(s, w).alias("lower_id"), F.greatest(s, w).alias("higher_id")))
-        won = (games.join(picks, [*pick_keys, "lower_id", "higher_id"])
-               .where(F.col("winner_id").isNotNull())
-               .select(*keys, "slot", "winner_id"))
-        own = won.select(*slot_key, F.lit("winner").alias("side"), "winner_id")
-        fed = (won.join(feeds.withColumnRenamed("feeder", "slot"), ["league_id", "season", "slot"])
-               .select(*keys, F.col("target").alias("slot"), "side", "winner_id"))
-
-        def pick(side: str) -> Column:
-            return F.max(F.when(F.col("side") == side, F.col("winner_id")))
-
-        updates = own.unionByName(fed).groupBy(*slot_key).agg(
-            pick("winner").alias("_won"), pick("strong").alias("_strong"), pick("weak").alias("_weak"))
-        state = cut_lineage(state.join(updates, slot_key, "left")
-                            .select(*keys, "slot", "round", "strong_seed", "weak_seed",
-                                    F.coalesce("strong_team", "_strong").alias("strong_team"),
-                                    F.coalesce("weak_team", "_weak").alias("weak_team"),
-                                    F.coalesce("winner_id", "_won").alias("winner_id")))
-    sides = F.array(
-        F.struct(F.lit("strong").alias("side"), F.col("strong_seed").alias("seed"), F.col("strong_team").alias("team_id")),
-        F.struct(F.lit("weak").alias("side"), F.col("weak_seed").alias("seed"), F.col("weak_team").alias("team_id")),
-    )
-    out = state.select(*keys, "slot", "round", "winner_id", F.inline(sides))
-    return out.select(*keys, "slot", "side", "seed", "team_id", "round", "winner_id")
+    slots = _slot_rows(prepared).groupBy("league_id", "season").agg(F.sort_array(F.collect_list(F.struct(
+        "round", "slot", "strong_seed", "weak_seed", "strong_team", "weak_team"))).alias("slots"))
+    pair = F.struct("lower_id", "higher_id")
+    decided = F.when(F.col("winner_id").isNotNull(), F.struct(pair, "winner_id"))
+    chosen = picks.groupBy(*keys).agg(F.map_from_entries(F.collect_list(decided)).alias("picks"))
+
+    def team(winners: Column, slot: Column, side: str) -> Column:
+        return F.coalesce(slot[f"{side}_team"], F.try_element_at(winners, slot[f"{side}_seed"]))
+
+    def play(winners: Column, slot: Column) -> Column:
+        teams = team(winners, slot, "strong"), team(winners, slot, "weak")
+        met = F.struct(F.least(*teams).alias("lower_id"), F.greatest(*teams).alias("higher_id"))
+        return F.map_concat(winners, F.create_map(slot["slot"], F.try_element_at("picks", met)))
+
+    nobody = F.expr("cast(map() as map<string, bigint>)")
+    played = chosen.join(slots, ["league_id", "season"]).select(*keys, "slots", F.aggregate("slots", nobody, play).alias("winners"))
+    sides = F.flatten(F.transform("slots", lambda s: F.array(*(F.struct(
+        s["slot"].alias("slot"), F.lit(side).alias("side"), s[f"{side}_seed"].alias("seed"), team(F.col("winners"), s, side).alias("team_id"),
+        s["round"].alias("round"), F.try_element_at("winners", s["slot"]).alias("winner_id")) for side, _ in SIDES))))
+    return played.select(*keys, F.inline(sides))
 
 
 def resolve_bracket(prepared: DataFrame, picks: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each entry's picks advanced through every league-season bracket it covers.
 
-    A bracket is an entry, league and season with a pick for a pair of two teams seeded there;
-    the usable picks are stored once and both define the brackets and feed every round.
+    A bracket is an entry, league and season with a pick for a pair of two teams seeded there.
     """
-    usable = cut_lineage(bracket_picks(picks, seeds, ["entry_id", "season"]))
-    brackets = usable.select(*ENTRY_KEYS).distinct()
-    return resolve(prepared, brackets, usable, ENTRY_KEYS, ["entry_id", "season"])
+    return resolve(prepared, bracket_picks(picks, seeds, ["entry_id", "season"]), ENTRY_KEYS)
 
 
 def actual_picks(tourney_games: DataFrame) -> DataFrame:
@@ -154,9 +119,8 @@ def actual_bracket(slots: DataFrame, seeds: DataFrame, tourney_games: DataFrame)
     brackets = (seeds.select("league_id", "season", "team_id")
                 .join(played_teams.distinct(), ["season", "team_id"], "left_semi")
                 .select(*ACTUAL_KEYS).distinct())
-    picks = cut_lineage(bracket_picks(actual_picks(tourney_games), seeds, ["season"])
-                        .join(brackets, ACTUAL_KEYS, "left_semi"))
-    return resolve(prepare_slots(slots, seeds), brackets, picks, ACTUAL_KEYS, ["season"])
+    picks = bracket_picks(actual_picks(tourney_games), seeds, ["season"]).join(brackets, ACTUAL_KEYS, "left_semi")
+    return resolve(prepare_slots(slots, seeds), picks, ACTUAL_KEYS)
 
 
 def region_order(spark: SparkSession) -> DataFrame:
@@ -206,36 +170,49 @@ def round_entrants(labelled: DataFrame, first_round: int = 2, last_round: int =
                                               "team_id", "team_name")
 
 
-def slot_lookup(labelled: DataFrame, requests: DataFrame) -> DataFrame:
-    """Display labels for a batch of requests `(entry_id, league_id, season, pattern, region, seed)`.
+def slot_answers(labelled: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every request with the name it asks for (`raw_name`) and its display label.
 
-    Without a seed, the slot is the pattern with its first '_' replaced by the region and the
-    answer is that slot's winner name. With a seed, the answer is the team name at `region + seed`.
+    `requests` hold a bracket's keys, `region`, and either `seed_part` or a slot `pattern`, besides
+    whatever identifies them. With a seed the answer is the team at `region + seed_part`, else the
+    winner of the slot that the pattern names once its first '_' is replaced by the region. Each
+    name found gives one row, an undecided slot a NULL name, and a request without a match no row.
+    """
+    node = F.when(F.col("seed_part").isNotNull(), F.concat("region", "seed_part")).otherwise(
+        F.regexp_replace("pattern", F.lit("^([^_]*)_"), F.concat(F.lit("$1"), "region")))
+    rows = labelled.select(*ENTRY_KEYS, F.inline(F.array(
+        F.struct(F.lit(True).alias("_seed"), F.col("seed").alias("_node"), F.col("team_name").alias("raw_name")),
+        F.struct(F.lit(False).alias("_seed"), F.col("slot").alias("_node"), F.col("winner_name").alias("raw_name"))))).distinct()
+    asked = requests.withColumn("_seed", F.col("seed_part").isNotNull()).withColumn("_node", node)
+    return asked.join(rows, [*ENTRY_KEYS, "_seed", "_node"]).select(*requests.columns, "raw_name", display_label("raw_name").alias("label"))
+
+
+def diagram_requests(labelled: DataFrame) -> DataFrame:
+    """For each bracket and region, a request for every label of the region's diagram: 16 seeds and 15 slots."""
+    slots = [f"R{r}_{n}" for r in range(1, 5) for n in range(1, 2 ** (4 - r) + 1)]
+    seeds = [f"{n:02d}" for n in range(1, 17)]
+    kinds = F.array(*(F.struct(F.lit(x).alias("request"), F.lit(x if x in seeds else None).cast("string").alias("seed_part"),
+                               F.lit(x if x in slots else None).cast("string").alias("pattern")) for x in seeds + slots))
+    regions = F.array(*(F.lit(r) for r, _ in sorted(REGION_ORDER)))
+    return labelled.select(*ENTRY_KEYS).distinct().select(*ENTRY_KEYS, F.explode(regions).alias("region")).select("*", F.inline(kinds))
+
+
+def entry_upset_picks(entry_resolved: DataFrame, actual_resolved: DataFrame, seeds: DataFrame, tourney_games: DataFrame) -> DataFrame:
+    """Per entry and round, the upsets its brackets pick, and how many of those games were won so.
+
+    Only brackets of played tournaments count. A pick is an upset when the slot's winner has a higher
+    seed line than the team on the other side; a team's line is its lowest seed number of the season.
     """
-    keys = ENTRY_KEYS
-    req = requests.select(*keys, "pattern", "region", "seed_part", F.monotonically_increasing_id().alias("_req"))
-    pattern = F.col("pattern")
-    slot = F.when(pattern.contains("_"), F.concat(F.substring_index(pattern, "_", 1), F.col("region"),
-                                                  F.expr("substring(pattern, instr(pattern, '_') + 1)"))
-                  ).otherwise(pattern)
-    by_slot = (req.where(F.col("seed_part").isNull())
-               .withColumn("slot", slot)
-               .join(labelled.select(*keys, "slot", F.col("winner_name").alias("raw_name")), [*keys, "slot"])
-               .select("_req", "raw_name"))
-    by_seed = (req.where(F.col("seed_part").isNotNull())
-               .withColumn("seed", F.concat("region", "seed_part"))
-               .join(labelled.select(*keys, "seed", F.col("team_name").alias("raw_name")), [*keys, "seed"])
-               .select("_req", "raw_name"))
-    found = by_slot.unionByName(by_seed).distinct()
-    return found.select("raw_name", display_label("raw_name").alias("label"))
-
-
-def slot_request(spark: SparkSession, entry_id: int, league_id: int, season: int, pattern: str, region: str,
-                 seed: str | None = None) -> DataFrame:
-    """A one-row request table for `slot_lookup`."""
-    return spark.createDataFrame([(entry_id, league_id, season, pattern, region, seed)],
-                                 "entry_id bigint, league_id bigint, season int, pattern string, region string, "
-                                 "seed_part string")
+    lines = seed_numbers(seeds).groupBy("season", "team_id").agg(F.min("seed_num").alias("line"))
+    played = actual_resolved.select("league_id", "season").distinct()
+    games = (entry_resolved.join(played, ["league_id", "season"], "left_semi").groupBy(*ENTRY_KEYS, "slot", "round")
+             .agg(F.max("winner_id").alias("winner_id"), F.max(F.when(F.col("team_id") != F.col("winner_id"), F.col("team_id"))).alias("other_id")))
+    won = tourney_games.select("season", F.col("w_team_id").alias("winner_id"), F.col("l_team_id").alias("other_id"), F.lit(1).alias("met")).distinct()
+    lined = (games.join(lines.toDF("season", "winner_id", "winner_line"), ["season", "winner_id"], "left")
+             .join(lines.toDF("season", "other_id", "other_line"), ["season", "other_id"], "left")
+             .join(won, ["season", "winner_id", "other_id"], "left"))
+    upset = F.col("winner_line") > F.col("other_line")
+    return lined.groupBy("entry_id", "round").agg(F.count_if(upset).alias("n_upsets"), F.count_if(upset & F.col("met").isNotNull()).alias("n_happened"))
 
 
 def bracket_graph(labelled: DataFrame) -> DataFrame:

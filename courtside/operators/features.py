@@ -50,17 +50,15 @@ def _complete_sum(c: str) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
 
 
-def season_stats(games: DataFrame, stats: list[str] | None = None, only: DataFrame | None = None) -> DataFrame:
+def season_stats(games: DataFrame, stats: list[str] | None = None) -> DataFrame:
     """Per season and team: games, last game day, wins, win percentage, totals and six shooting rates.
 
-    One partial-then-final hash aggregate on `(season, team_id)`; the rates are ratios of totals.
-    With `only` (distinct `season, team_id` keys), team rows of other teams are dropped by a semi
-    join before the aggregate, so a matrix that needs the tournament teams never aggregates the rest.
+    One partial-then-final hash aggregate on `(season, team_id)`, so what is shuffled is one row per
+    team and task, also for a team that plays in a large share of all games; the rates are ratios of
+    totals.
     """
     stats = stats or paired_stats(games.columns)
     rows = _team_rows(games, stats, with_game=False)
-    if only is not None:
-        rows = rows.join(only.select("season", "team_id").distinct(), ["season", "team_id"], "left_semi")
     measures = ["score"] + stats
     totals = [f"ttl_team_{m}" for m in measures] + [f"ttl_opp_{m}" for m in measures]
     sources = [f"team_{m}" for m in measures] + [f"opp_{m}" for m in measures]
@@ -106,21 +104,6 @@ def team_features(stats_df: DataFrame) -> DataFrame:
                            *[c.alias(n) for c, n in zip(per_game, names)])
 
 
-def pair_team_keys(*pairs: DataFrame) -> DataFrame:
-    """Distinct `(season, team_id)` of both sides of one or more pair tables."""
-    keys = None
-    for p in pairs:
-        for side in ("lower_id", "higher_id"):
-            part = p.select("season", F.col(side).alias("team_id"))
-            keys = part if keys is None else keys.union(part)
-    return keys.where(F.col("season").isNotNull() & F.col("team_id").isNotNull()).distinct()
-
-
-def tourney_pairs(tourney_games: DataFrame) -> DataFrame:
-    pair = pair_columns()
-    return tourney_games.select("season", pair["lower_id"].alias("lower_id"), pair["higher_id"].alias("higher_id"))
-
-
 def feature_columns(features: DataFrame) -> list[str]:
     return [c for c in features.columns if c not in ("season", "team_id")]
 

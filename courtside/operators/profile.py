@@ -26,20 +26,14 @@ PROFILE_FIELDS = [
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def _exact_sd(c: Column) -> Column:
-    """Sample standard deviation of an integer column from exact decimal sums.
+def _least_longs(df: DataFrame) -> dict[str, int]:
+    """The least value of every 64-bit column, which its spread is measured from.
 
-    `n * sum(x^2) - sum(x)^2` is exact in 38-digit decimals, so large values with a small spread
-    (such as ids) keep their precision; if a sum would overflow, the double-based
-    `stddev_samp` is used instead.
+    Ids are large numbers close together; differences from the least keep their precision in doubles.
     """
-    x = c.cast("decimal(38,0)")
-    n = F.count(c).cast("decimal(38,0)")
-    num = F.try_subtract(F.try_multiply(n, F.try_sum(F.try_multiply(x, x))), F.try_multiply(F.try_sum(x), F.try_sum(x)))
-    nd = F.count(c).cast("double")
-    exact = F.sqrt(num.cast("double") / (nd * (nd - 1)))
-    return F.when(F.count(c) < 2, F.lit(None).cast("double")).when(num.isNotNull(), exact).otherwise(
-        F.stddev_samp(c.cast("double")))
+    longs = [f.name for f in df.schema.fields if isinstance(f.dataType, T.LongType)]
+    row = df.agg(*(F.min(F.col(f"`{c}`")).alias(c) for c in longs)).first() if longs else {}
+    return {c: row[c] or 0 for c in longs}
 
 
 def column_kind(dtype: T.DataType) -> str:
@@ -133,14 +127,14 @@ def profile_chunk(df: DataFrame, table_name: str, approximate: bool = False,
     with `approximate`, mergeable quantile sketches (`percentile_approx`) and HyperLogLog distinct
     counts replace the exact quartiles and distinct counts, for tables too large to sort.
     """
-    aggs, specs = [F.count(F.lit(1)).alias("_rows")], []
+    aggs, specs, least = [F.count(F.lit(1)).alias("_rows")], [], _least_longs(df)
     for i, field in enumerate(df.schema.fields):
         c, kind = F.col(f"`{field.name}`"), column_kind(field.dataType)
         p = f"_c{i}_"
         aggs.append(F.count_if(c.isNull()).alias(p + "miss"))
         if kind == "numeric":
             x = c.cast("double")
-            sd = _exact_sd(c) if isinstance(field.dataType, _INTEGRAL) else F.stddev_samp(x)
+            sd = F.stddev_samp((c - F.lit(least[field.name])).cast("double") if field.name in least else x)
             aggs += [F.avg(x).alias(p + "mean"), sd.alias(p + "sd"), F.min(x).alias(p + "min"),
                      F.max(x).alias(p + "max")]
             if approximate:
@@ -319,12 +313,6 @@ SELECT g.measure, CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * CAST(hi - lo
 FROM g LEFT JOIN c ON c.measure = g.measure AND c.bin = g.bin
 """
 
-APPROX_DISTINCT_TEAMS_EXACT_SQL = """
-SELECT season, count(DISTINCT t) AS n_teams
-FROM (SELECT season, w_team_id AS t FROM regular_games UNION ALL SELECT season, l_team_id FROM regular_games)
-GROUP BY season
-"""
-
 
 def _regular_games_columns() -> list[tuple[str, str]]:
     return [(f.name, column_kind(f.dataType)) for f in GAME_SCHEMA.fields]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.keys import pair_key, split_pair_key
@@ -36,23 +36,29 @@ def pick_winners(predictions: DataFrame, teams: DataFrame) -> DataFrame:
                     winner.alias("winner")))
 
 
-def matchup_lookup(picks: DataFrame, requests: DataFrame) -> DataFrame:
-    """Pick rows of each request `(entry_id, name_a, name_b)` whose two team names are both in `{a, b}`.
+def matchup_answers(picks: DataFrame, requests: DataFrame, on: str) -> DataFrame:
+    """Every request with the pick rows that answer it; one with none keeps a row of NULLs.
 
-    A batch of requests is one join: each pick row is keyed by its sorted name pair, and so is each
-    request, with a pair of equal names matching a pair of two teams both named that. Swapping the
-    two names of a request gives the same rows.
+    `requests` hold `name_a`, `name_b`, the column `on` that a pick must share (`entry_id` or
+    `season`), and whatever identifies them. A pick answers when both its team names are among the
+    request's two, compared exactly, which includes two teams that share one of the names. Swapping
+    the names changes nothing.
     """
     a, b = F.col("name_a"), F.col("name_b")
-    req = requests.select("entry_id", F.least(a, b).alias("_n1"), F.greatest(a, b).alias("_n2")).distinct()
-    lo, hi = F.col("team_name_lower"), F.col("team_name_higher")
-    keyed = picks.withColumn("_n1", F.least(lo, hi)).withColumn("_n2", F.greatest(lo, hi))
-    return keyed.join(req, ["entry_id", "_n1", "_n2"], "left_semi").select(*PICK_COLUMNS)
-
-
-def matchup_request(spark: SparkSession, entry_id: int, name_a: str, name_b: str) -> DataFrame:
-    """A one-row request table for `matchup_lookup`."""
-    return spark.createDataFrame([(entry_id, name_a, name_b)], "entry_id bigint, name_a string, name_b string")
+    pairs = F.array_distinct(F.array(*(F.struct(x.alias("_n1"), y.alias("_n2")) for x, y in (
+        (F.least(a, b), F.greatest(a, b)), (a, a), (b, b)))))
+    keyed = picks.withColumnRenamed(on, "_on").withColumn("_n1", F.least("team_name_lower", "team_name_higher")).withColumn(
+        "_n2", F.greatest("team_name_lower", "team_name_higher")).where("team_name_lower is not null and team_name_higher is not null")
+    asked = requests.withColumn("_request", F.struct(*requests.columns)).select("_request", F.col(on).alias("_on"), F.inline(pairs))
+    found = asked.join(keyed, ["_on", "_n1", "_n2"]).drop("_on", "_n1", "_n2").withColumnRenamed("_request", "_answered")
+    same = F.struct(*requests.columns).eqNullSafe(F.col("_answered"))
+    return requests.join(found, same, "left").drop("_answered")
+
+
+def matchup_lookup(picks: DataFrame, entry_id: int, name_a: str, name_b: str) -> DataFrame:
+    """An entry's pick rows whose two team names are both among `name_a` and `name_b`."""
+    names = [name_a, name_b]
+    return picks.where((F.col("entry_id") == entry_id) & F.col("team_name_lower").isin(names) & F.col("team_name_higher").isin(names))
 
 
 def symmetric_winners(picks: DataFrame) -> DataFrame:

@@ -60,21 +60,42 @@ def bracket_pick_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return bk.bracket_pick_accuracy(resolve_bracket(spark, folder), actual_bracket(spark, folder))
 
 
-def default_slot_request(labelled: DataFrame) -> tuple[int, int, int]:
-    """The first bracket by entry, league and season, used when no lookup is given."""
-    row = labelled.select(*bk.ENTRY_KEYS).orderBy(*bk.ENTRY_KEYS).first()
-    return row[0], row[1], row[2]
-
-
 def slot_lookup(spark: SparkSession, folder: str, entry_id: int | None = None, league_id: int | None = None,
                 season: int | None = None, pattern: str = "R1_2", region: str = "W",
                 seed: str | None = None) -> DataFrame:
-    """Display label of a slot's winner, or of the team at a region and seed, in one bracket."""
-    labelled = label_bracket(spark, folder)
+    """Display label of a slot's winner, or of the team at a region and seed, in one bracket.
+
+    Only that bracket is resolved. Without an entry, the first bracket by entry, league and season is
+    used.
+    """
+    cat = Catalog(spark, folder)
+    entries = cat.entries if entry_id is None else cat.entries.where(F.col("entry_id") == entry_id)
+    picks = bk.bracket_picks(wn.pick_winners(entries, cat.teams), cat.seeds, ["entry_id", "season"])
     if entry_id is None:
-        entry_id, league_id, season = default_slot_request(labelled)
-    request = bk.slot_request(spark, entry_id, league_id, season, pattern, region, seed)
-    return bk.slot_lookup(labelled, request)
+        first = picks.select(*bk.ENTRY_KEYS).orderBy(*bk.ENTRY_KEYS).first()
+        if first:
+            entry_id, league_id, season = first
+    here = (F.col("league_id") == league_id) & (F.col("season") == season)
+    slots = bk.prepare_slots(cat.slots.where(here), cat.seeds.where(here))
+    resolved = bk.resolve(slots, picks.where(here & (F.col("entry_id") == entry_id)), bk.ENTRY_KEYS)
+    request = spark.createDataFrame([(entry_id, league_id, season, pattern, region, seed)],
+                                    "entry_id bigint, league_id bigint, season int, pattern string, region string, seed_part string")
+    return bk.slot_answers(bk.label_bracket(resolved, cat.teams), request).select("raw_name", "label")
+
+
+def batch_slot_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every label of every region's diagram, for all brackets at once, each with its request."""
+    labelled = label_bracket(spark, folder)
+    requests = bk.diagram_requests(labelled)
+    keys = [*bk.ENTRY_KEYS, "region", "request"]
+    found = bk.slot_answers(labelled, requests).groupBy(*keys).agg(F.max("raw_name").alias("raw_name"), F.max("label").alias("label"))
+    return requests.select(*keys).join(found, keys, "left")
+
+
+def entry_upset_picks(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsets that each entry's brackets pick per round, and how many of them happened."""
+    cat = Catalog(spark, folder)
+    return bk.entry_upset_picks(resolve_bracket(spark, folder), actual_bracket(spark, folder), cat.seeds, cat.tourney_games)
 
 
 def seed_line_win_rates(spark: SparkSession, folder: str) -> DataFrame:

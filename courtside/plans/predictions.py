@@ -35,10 +35,23 @@ def matchup_lookup(spark: SparkSession, folder: str, entry_id: int | None = None
                    name_b: str | None = None) -> DataFrame:
     """An entry's pick rows for two team names given in either order."""
     cat = Catalog(spark, folder)
-    picks = wn.pick_winners(cat.entries, cat.teams)
     if entry_id is None:
+        entry_id = cat.entries.agg(F.min("entry_id")).first()[0]
+    picks = wn.pick_winners(cat.entries.where(F.col("entry_id") == entry_id), cat.teams)
+    if name_a is None:
         entry_id, name_a, name_b = default_matchup(picks)
-    return wn.matchup_lookup(picks, wn.matchup_request(spark, entry_id, name_a, name_b))
+    return wn.matchup_lookup(picks, entry_id, name_a, name_b)
+
+
+def batch_matchup_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """For every played tournament game, what each entry had predicted for its two team names."""
+    cat = Catalog(spark, folder)
+    names = cat.teams.select("team_id", "team_name")
+    requests = (cat.tourney_games.select("season", "w_team_id", "l_team_id")
+                .join(names.toDF("w_team_id", "name_a"), "w_team_id", "left").join(names.toDF("l_team_id", "name_b"), "l_team_id", "left")
+                .select(F.concat_ws("_", "season", "w_team_id", "l_team_id").alias("request_id"), "season", "name_a", "name_b"))
+    found = wn.matchup_answers(wn.pick_winners(cat.entries, cat.teams), requests, "season")
+    return found.select("request_id", F.col("name_a").alias("team_a"), F.col("name_b").alias("team_b"), "entry_id", "id", "pred", "winner_id", "winner")
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,9 +19,9 @@ from courtside.operators import model as md
 from courtside.operators import pairs as pr
 from courtside.operators import profile as pf
 from courtside.operators import winners as wn
-from courtside.plans.model import CUTOFF, FINAL_TREES, SEARCH_TREES
+from courtside.plans.model import CUTOFF, TREES
 from courtside.schemas import SCHEMAS
-from courtside.session import path_exists, shared_root
+from courtside.session import cut_lineage, path_exists, shared_root, source_tag
 from courtside.sources.csv_folder import ingest_raw_folder as ingest_csv_folder
 from courtside.sources.csv_folder import write_csv
 from courtside.sources.stage import read_stage, write_stage
@@ -46,34 +46,30 @@ def ingest_raw_folder(spark: SparkSession, raw_folder: str, stage_folder: str) -
     return ingest_csv_folder(spark, raw_folder, stage_folder)
 
 
-def _matrices_from(cat, template: str, all_teams: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Team features, tournament games and the parsed template; features are aggregated only for
-    the teams of the games and the template unless `all_teams`."""
-    parsed = pr.parse_pair_keys(cat[template])
-    keys = None if all_teams else ft.pair_team_keys(ft.tourney_pairs(cat.tourney_games), parsed)
-    feats = ft.team_features(ft.season_stats(cat.regular_games, only=keys))
-    return feats, cat.tourney_games, parsed
+def _store_matrices(spark: SparkSession, cat, stage: str, template: str) -> tuple[DataFrame, DataFrame]:
+    """Store team features, then the missing-cell report, then both matrices; returns the stored matrices.
 
-
-def build_feature_matrices(spark: SparkSession, folder: str, stage: str | None = None,
-                           template: str = "submission_template") -> DataFrame:
-    """Training and scoring matrices, stored as season-partitioned stage tables.
-
-    The team features are computed once and stored, and both matrices read them back. The
-    missing-cell report of both matrices is stored before the matrices are. Matrix writes replace
-    only the season partitions present in the new rows. Returns the stored training matrix.
+    The team features are computed once and read back by both matrices. Matrix writes replace only
+    the season partitions present in the new rows.
     """
-    stage = stage or stage_root(spark, folder, "matrices")
-    cat = Catalog(spark, folder)
-    feats, tourney, parsed = _matrices_from(cat, template, all_teams=True)
+    feats = ft.team_features(ft.season_stats(cat.regular_games))
     write_stage(feats, f"{stage}/team_features", replace_seasons_only=True)
     stored_feats = read_stage(spark, f"{stage}/team_features", feats.columns)
-    training = ft.training_matrix(tourney, stored_feats, cat.seeds)
-    scoring = ft.scoring_matrix(parsed, stored_feats, cat.seeds)
+    training = ft.training_matrix(cat.tourney_games, stored_feats, cat.seeds)
+    scoring = ft.scoring_matrix(pr.parse_pair_keys(cat[template]), stored_feats, cat.seeds)
     write_stage(pf.matrix_missing_profile(training, scoring), f"{stage}/missing_profile")
     write_stage(training, f"{stage}/training_matrix", replace_seasons_only=True)
     write_stage(scoring, f"{stage}/scoring_matrix", replace_seasons_only=True)
-    return read_stage(spark, f"{stage}/training_matrix", training.columns)
+    return (read_stage(spark, f"{stage}/training_matrix", training.columns),
+            read_stage(spark, f"{stage}/scoring_matrix", scoring.columns))
+
+
+def build_feature_matrices(spark: SparkSession, folder: str, stage: str | None = None,
+                           template: str = "submission_template") -> DataFrame:
+    """Training and scoring matrices, stored as season-partitioned stage tables with the team features
+    and the missing-cell report. Returns the stored training matrix.
+    """
+    return _store_matrices(spark, Catalog(spark, folder), stage or stage_root(spark, folder, "matrices"), template)[0]
 
 
 def store_games_and_features(spark: SparkSession, games: DataFrame, store: str) -> None:
@@ -184,32 +180,34 @@ def resolve_brackets(spark: SparkSession, folder: str, stage: str | None = None)
 
 
 def train_tune_submit(spark: SparkSession, folder: str, stage: str | None = None, cutoff: int = CUTOFF,
-                      search_trees: int = SEARCH_TREES, final_trees: int = FINAL_TREES) -> DataFrame:
-    """Split at the cutoff, tune 120 forests on the holdout, refit the best on all labelled games,
-    check the submission against the template and write it as `ID,Pred`, then store the named
-    winners. Grid results are stored per fit, so a restart skips the scored rows."""
-    stage = stage or stage_root(spark, folder, "forecast-model")
+                      trees: int = TREES, grid: DataFrame | None = None) -> DataFrame:
+    """Split at the cutoff, tune on the holdout, refit the best on all labelled games, check the
+    submission against the template and write it as `ID,Pred`, then store the named winners.
+
+    `grid` holds the settings to try, the full parameter grid unless given. Results are stored under
+    a key of the rows and all settings: a restart skips what is done, and a change starts afresh.
+    """
     cat = Catalog(spark, folder)
-    feats, tourney, parsed = _matrices_from(cat, "submission_template")
-    training = ft.training_matrix(tourney, feats, cat.seeds)
-    scoring = ft.scoring_matrix(parsed, feats, cat.seeds)
-    return _train_tune_submit(spark, training, scoring, cat, stage, cutoff, search_trees, final_trees)
+    feats = ft.team_features(ft.season_stats(cat.regular_games))
+    training = cut_lineage(ft.training_matrix(cat.tourney_games, feats, cat.seeds))
+    scoring = cut_lineage(ft.scoring_matrix(pr.parse_pair_keys(cat.submission_template), feats, cat.seeds))
+    return _train_tune_submit(spark, training, scoring, cat, stage or stage_root(spark, folder, "forecast-model"), cutoff, trees, grid)
 
 
-def _train_tune_submit(spark, training, scoring, cat, stage, cutoff, search_trees, final_trees) -> DataFrame:
+def _train_tune_submit(spark, training, scoring, cat, stage, cutoff, trees, grid) -> DataFrame:
     features = md.feature_list(training, scoring)
     split = md.temporal_split(training, cutoff)
-    grid = md.parameter_grid(spark, len(features))
+    grid = md.parameter_grid(spark, len(features)) if grid is None else grid
+    settings = f"{md.grid_tag(cutoff, trees)}|{md.fingerprint(grid)}"
     # Grid results are shared by every job that tunes on the same labelled rows and settings.
-    store = md.grid_store(shared_root(spark), split.select(*md.SPLIT_KEYS, md.LABEL, "split", *features),
-                          md.grid_tag(cutoff, search_trees))
-    results = md.grid_search(split, features, grid, store, search_trees)
-    write_stage(md.tuning_top(results, 10), f"{stage}/tuning_top10")
-    top = read_stage(spark, f"{stage}/tuning_top10")
-    params = md.best_params(top, final_trees)
+    store = md.grid_store(shared_root(spark), split.select(*md.SPLIT_KEYS, md.LABEL, "split", *features), settings)
+    key = hashlib.sha1(f"{store}|{md.fingerprint(scoring)}|{md.fingerprint(cat.submission_template)}".encode()).hexdigest()[:16]
+    stage = f"{stage}/{key}"
     if not finished(spark, f"{stage}/submission"):
-        write_stage(md.final_predictions(training, scoring, features, params).select("id", "pred"),
-                    f"{stage}/submission")
+        results = md.grid_search(split, features, grid, store, trees)
+        write_stage(md.tuning_top(results, 10), f"{stage}/tuning_top10")
+        params = md.best_params(read_stage(spark, f"{stage}/tuning_top10"), trees)
+        write_stage(md.final_predictions(training, scoring, features, params).select("id", "pred"), f"{stage}/submission")
     submission = read_stage(spark, f"{stage}/submission", ["id", "pred"])
     report = submission_report(submission, cat.submission_template)
     write_checked_csv(submission, report, f"{stage}/submission_csv")
@@ -219,30 +217,25 @@ def _train_tune_submit(spark, training, scoring, cat, stage, cutoff, search_tree
 
 
 def forecast_end_to_end(spark: SparkSession, raw_folder: str, work: str, season: int = 2024,
-                        cutoff: int = CUTOFF) -> DataFrame:
+                        cutoff: int = CUTOFF, trees: int = TREES, grid: DataFrame | None = None) -> DataFrame:
     """Raw CSV folder to a predicted bracket: ingest, features, tuning and submission, named winners,
     and the brackets of `season` for every league, with the model as entry 0.
 
-    Each stage is stored before the next starts, and a restart skips every stage whose output
-    was committed.
+    Each stage is stored before the next starts, in a folder named after the raw files as they are
+    now. A restart skips every stage that was finished; changed files or settings are never answered
+    from older results. The ingest counts as finished once its report is stored, after all tables.
     """
-    tables = f"{work}/tables"
-    if not finished(spark, f"{tables}/entries"):
-        ingest_csv_folder(spark, raw_folder, tables).collect()
-    cat = _StageCatalog(spark, tables)
-    matrices = f"{work}/matrices"
+    root = f"{work}/{source_tag(spark, raw_folder)}"
+    if not finished(spark, f"{root}/ingest_report"):
+        write_stage(ingest_csv_folder(spark, raw_folder, f"{root}/tables"), f"{root}/ingest_report")
+    cat = _StageCatalog(spark, f"{root}/tables")
+    matrices = f"{root}/matrices"
     if not finished(spark, f"{matrices}/scoring_matrix"):
-        feats, tourney, parsed = _matrices_from(cat, "submission_template")
-        write_stage(ft.training_matrix(tourney, feats, cat.seeds), f"{matrices}/training_matrix")
-        write_stage(ft.scoring_matrix(parsed, feats, cat.seeds), f"{matrices}/scoring_matrix")
-    training = read_stage(spark, f"{matrices}/training_matrix")
-    scoring = read_stage(spark, f"{matrices}/scoring_matrix")
-    model_stage = f"{work}/model"
-    if not finished(spark, f"{model_stage}/winners"):
-        _train_tune_submit(spark, training, scoring, cat, model_stage, cutoff, SEARCH_TREES, FINAL_TREES)
-    submission = read_stage(spark, f"{model_stage}/submission", ["id", "pred"])
+        _store_matrices(spark, cat, matrices, "submission_template")
+    training, scoring = (read_stage(spark, f"{matrices}/{name}") for name in ("training_matrix", "scoring_matrix"))
+    submission = _train_tune_submit(spark, training, scoring, cat, f"{root}/model", cutoff, trees, grid)
     as_entry = submission.select(F.lit(0).cast("bigint").alias("entry_id"), "id", "pred")
-    brackets = f"{work}/brackets"
+    brackets = f"{root}/brackets-{season}-{hashlib.sha1(md.fingerprint(submission).encode()).hexdigest()[:16]}"
     if not finished(spark, f"{brackets}/round_entrants"):
         resolve_brackets_from(spark, as_entry, cat, brackets, season)
     return read_stage(spark, f"{brackets}/bracket").select(

@@ -12,6 +12,9 @@ from courtside.sources.stage import read_stage, write_stage
 # Cells holding this text, like empty cells, are missing.
 MISSING_TEXT = "NA"
 
+# Quotes inside a quoted cell are doubled, and outer spaces belong to the cell.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one CSV with a header into a typed table.
@@ -22,9 +25,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     keep their case and surrounding spaces.
     """
     known = SCHEMAS.get(name)
-    reader = (spark.read.option("header", True).option("nullValue", MISSING_TEXT)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("mode", "PERMISSIVE"))
+    reader = spark.read.options(**CSV_FORMAT).option("nullValue", MISSING_TEXT).option("mode", "PERMISSIVE")
     if known is None:
         raw = reader.option("inferSchema", True).csv(path)
         return raw.toDF(*[snake_name(c) for c in raw.columns])
@@ -79,4 +80,4 @@ def ingest_raw_folder(spark: SparkSession, raw_folder: str, stage_folder: str) -
 def write_csv(df: DataFrame, path: str, header_names: list[str] | None = None) -> None:
     """Write `df` as a CSV folder with a header row; `header_names` renames the columns on the way."""
     out = df.toDF(*header_names) if header_names else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**CSV_FORMAT).csv(path)

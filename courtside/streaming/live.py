@@ -1,8 +1,8 @@
 """Streaming jobs that keep records, team statistics and entry checks current as files arrive.
 
 Each job reads a folder of Parquet files as a stream, keeps its aggregate in Structured
-Streaming state, and after every micro-batch overwrites a result table with the current
-aggregate. The checkpoint folder records which files were read and the state, so a restart
+Streaming state, and after every micro-batch writes the current aggregate as a new version of the
+result table. The checkpoint folder records which files were read and the state, so a restart
 neither loses a file nor counts one twice.
 """
 
@@ -14,9 +14,10 @@ from courtside.operators import checks as ck
 from courtside.operators import features as ft
 from courtside.operators import records as rc
 from courtside.schemas import SCHEMAS
+from courtside.session import list_names, path_exists, remove_folder
 from courtside.sources.stage import read_stage
 
-FILES_PER_BATCH = 2
+FILES_PER_BATCH = 1000
 
 
 def _source(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -24,48 +25,42 @@ def _source(spark: SparkSession, folder: str, table: str, files_per_batch: int)
             .parquet(folder))
 
 
-def _keep_current(agg: DataFrame, work: str, finish=None) -> None:
-    """Run `agg` in complete mode until the files present are read; overwrite the result each batch."""
-    result = f"{work}/result"
+def _keep_current(agg: DataFrame, work: str, finish=None) -> DataFrame:
+    """Run `agg` in complete mode until the files present are read; returns the current result.
+
+    Each batch writes a new version of the result, and readers take the newest finished one, so there
+    is always a whole table to read. Of the versions written in this run, the last two are kept.
+    """
+    spark, written = agg.sparkSession, []
 
     def write(batch: DataFrame, epoch: int) -> None:
-        out = finish(batch) if finish else batch
-        out.write.mode("overwrite").parquet(result)
+        path = f"{work}/result/{epoch}"
+        (finish(batch) if finish else batch).write.mode("overwrite").parquet(path)
+        written.append(path)
+        if len(written) > 2:
+            remove_folder(spark, written.pop(0))
 
     query = (agg.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
+    return current_result(spark, work)
 
 
-def run_twice(run) -> None:
-    """Run a stream, then restart it on the same checkpoint: the restart finds no new file."""
-    run()
-    run()
+def current_result(spark: SparkSession, work: str) -> DataFrame:
+    """The newest finished version of a stream's result."""
+    versions = sorted((int(n) for n in list_names(spark, f"{work}/result") if n.isdigit()), reverse=True)
+    return read_stage(spark, next(p for v in versions if path_exists(spark, f"{(p := f'{work}/result/{v}')}/_SUCCESS")))
 
 
 def live_season_records(spark: SparkSession, source: str, work: str,
                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Season records kept current while game files arrive; returns the result table."""
-    def run():
-        games = _source(spark, source, "regular_games", files_per_batch)
-        _keep_current(rc.season_records(games), work)
-
-    run_twice(run)
-    return read_stage(spark, f"{work}/result", ["season", "team_id", "n_wins", "n_losses", "win_pct"])
+    return _keep_current(rc.season_records(_source(spark, source, "regular_games", files_per_batch)), work)
 
 
 def live_team_stats(spark: SparkSession, source: str, work: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Season totals, shooting rates and records per team kept current while game files arrive."""
-    columns: list[str] = []
-
-    def run():
-        games = _source(spark, source, "regular_games", files_per_batch)
-        stats = ft.season_stats(games)
-        columns[:] = stats.columns
-        _keep_current(stats, work)
-
-    run_twice(run)
-    return read_stage(spark, f"{work}/result", columns)
+    return _keep_current(ft.season_stats(_source(spark, source, "regular_games", files_per_batch)), work)
 
 
 def live_entry_check(spark: SparkSession, source: str, templates: list[DataFrame], teams: DataFrame, work: str,
@@ -77,13 +72,5 @@ def live_entry_check(spark: SparkSession, source: str, templates: list[DataFrame
     """
     expected = ck.template_leagues(templates, teams)
     n_expected = ck.expected_counts(expected)
-
-    def run():
-        entries = _source(spark, source, "entries", files_per_batch)
-        per_id = ck.entry_id_counts(entries, expected, teams)
-        _keep_current(per_id, work, finish=lambda batch: ck.submission_rows(batch, n_expected))
-
-    run_twice(run)
-    return read_stage(spark, f"{work}/result", ["entry_id", "league_id", "n_rows", "n_expected", "n_missing",
-                                                 "n_extra", "n_repeated", "n_null_pred", "n_out_of_range",
-                                                 "passed"])
+    per_id = ck.entry_id_counts(_source(spark, source, "entries", files_per_batch), expected, teams)
+    return _keep_current(per_id, work, finish=lambda batch: ck.submission_rows(batch, n_expected))

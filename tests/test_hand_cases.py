@@ -171,11 +171,14 @@ def test_pick_winners_rules(spark):
     assert set(picks) == {"2020_1_2", "2020_1_3", "2020_2_3"}
     assert picks["2020_1_2"].winner_id == 1 and picks["2020_1_3"].winner_id is None
     assert picks["2020_2_3"].pred is None and picks["2020_2_3"].winner_id is None
-    req = wn.matchup_request(spark, 1, "Same", "Same")
-    assert [r.id for r in wn.matchup_lookup(wn.pick_winners(entries, teams), req).collect()] == ["2020_1_2"]
-    swapped = wn.matchup_lookup(wn.pick_winners(entries, teams), wn.matchup_request(spark, 1, "Other", "Same"))
-    forward = wn.matchup_lookup(wn.pick_winners(entries, teams), wn.matchup_request(spark, 1, "Same", "Other"))
-    assert sorted(r.id for r in swapped.collect()) == sorted(r.id for r in forward.collect()) == ["2020_1_3", "2020_2_3"]
+    named = wn.pick_winners(entries, teams)
+    assert [r.id for r in wn.matchup_lookup(named, 1, "Same", "Same").collect()] == ["2020_1_2"]
+    swapped, forward = wn.matchup_lookup(named, 1, "Other", "Same"), wn.matchup_lookup(named, 1, "Same", "Other")
+    assert sorted(r.id for r in swapped.collect()) == sorted(r.id for r in forward.collect()) == ["2020_1_2", "2020_1_3", "2020_2_3"]
+    requests = spark.createDataFrame([("r1", 1, "Other", "Same"), ("r2", 1, "Same", "Same"), ("r3", 1, "None", "Same"), ("r4", 2, "Same", "Other")],
+                                     "request_id string, entry_id bigint, name_a string, name_b string")
+    answers = {(r.request_id, r.id) for r in wn.matchup_answers(named, requests, "entry_id").collect()}
+    assert answers == {("r1", "2020_1_2"), ("r1", "2020_1_3"), ("r1", "2020_2_3"), ("r2", "2020_1_2"), ("r3", "2020_1_2"), ("r4", None)}
 
 
 def test_overall_seed_order(spark):
