@@ -85,14 +85,14 @@ def search_rings(ids: np.ndarray, vectors: np.ndarray, pivot_of: np.ndarray, dis
             asking = active[ring == r]
             members = ids[cuts[r]:ends[r]]
             scores = inner_products(queries["vectors"][asking], vectors[cuts[r]:ends[r]])
-            for n, row in zip(asking.tolist(), scores):
-                good = (row >= floor[n]) & (members != queries["ids"][n])
-                if good.any():
-                    found, points = np.append(best[n][0], members[good]), np.append(best[n][1], row[good])
-                    keep = np.lexsort((found, -points))[:top]
-                    best[n] = found[keep], points[keep]
-                    if len(keep) == top:
-                        floor[n] = max(floor[n], points[keep[-1]])
+            good = (scores >= floor[asking, None]) & (members != queries["ids"][asking, None])
+            for at in np.flatnonzero(good.any(1)).tolist():
+                n = asking[at]
+                found, points = np.append(best[n][0], members[good[at]]), np.append(best[n][1], scores[at, good[at]])
+                keep = np.lexsort((found, -points))[:top]
+                best[n] = found[keep], points[keep]
+                if len(keep) == top:
+                    floor[n] = max(floor[n], points[keep[-1]])
     for n, (found, points) in enumerate(best):
         if len(found):
             yield n, found, points
@@ -146,8 +146,11 @@ def top_products(vectors: DataFrame, is_query: Column, top: int = TOP, scale: in
             for batch in batches:
                 if batch.num_rows:
                     columns = [batch.column(n).to_numpy() for n in (0, 2, 3)]
-                    for n, found, points in search_rings(columns[0], _as_matrix(batch.column(1), width), *columns[1:], sent.value, top):
-                        yield pa.RecordBatch.from_pydict({"query_id": np.full(len(found), sent.value["ids"][n]), "vec_id": found, "score": points})
+                    best = list(search_rings(columns[0], _as_matrix(batch.column(1), width), *columns[1:], sent.value, top))
+                    if best:
+                        asked_by, found, points = zip(*best)
+                        query_ids = np.repeat(sent.value["ids"][list(asked_by)], [len(f) for f in found])
+                        yield pa.RecordBatch.from_pydict({"query_id": query_ids, "vec_id": np.concatenate(found), "score": np.concatenate(points)})
 
         return index.select("vec_id", "v", "pivot", "distance").mapInArrow(visit, "query_id long, vec_id long, score long")
 
