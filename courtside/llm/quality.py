@@ -179,13 +179,14 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
 
     At most `max_rows` labelled documents are used, those whose doc_id hashes lowest; word vectors
     come from the same texts. A document labelled more than once counts with its mean label, and
-    rows that repeat a doc_id count once. Rows without a doc_id or label are passed over. It is an error if no labelled document is left.
+    rows that repeat a doc_id count once. Rows without a doc_id or label are passed over. It is an
+    error if no labelled document is left.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & (fold_of(F.col("doc_id"), FOLDS) != 0))
     known = known.groupBy("doc_id").agg(F.avg("quality").alias("y")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labelled = texts.join(F.broadcast(known), "doc_id").groupBy("doc_id", "y").agg(F.min("text").alias("text"))
-    sample = cut_lineage(labelled.select("text", "y").repartition(TRAINING_TASKS, "text"))
+    sample = cut_lineage(labelled.repartition(TRAINING_TASKS, "doc_id").select("text", "y"))
     sums = np.zeros((BUCKETS + FORMS, DIMENSIONS))
     for row in sample.select("text").mapInArrow(_context_sums, "sums binary").toLocalIterator():
         sums += np.frombuffer(row["sums"], np.float32).reshape(sums.shape)
