@@ -46,8 +46,14 @@ def _slot_rows(prepared: DataFrame) -> DataFrame:
     )
 
 
-def bracket_picks(picks: DataFrame, seeds: DataFrame, pick_keys: list[str]) -> DataFrame:
-    """Picks of pairs of two teams seeded in the same league and season, with that league.
+def bracket_slots(prepared: DataFrame) -> DataFrame:
+    """One row per league and season with `slots`, its at most 67 slots in round order."""
+    return _slot_rows(prepared).groupBy("league_id", "season").agg(F.sort_array(F.collect_list(F.struct(
+        "round", "slot", "strong_seed", "weak_seed", "strong_team", "weak_team"))).alias("slots"))
+
+
+def bracket_picks(picks: DataFrame, seeds: DataFrame, pick_keys: list[str], value: str = "winner_id") -> DataFrame:
+    """Picks of pairs of two teams seeded in the same league and season, with that league and `value`.
 
     These are the only picks a bracket can use, at most one per pair of seeded teams, so the
     table is bounded by the bracket fields however many other pairs the picks hold.
@@ -55,9 +61,9 @@ def bracket_picks(picks: DataFrame, seeds: DataFrame, pick_keys: list[str]) -> D
     seeded = seeds.select("league_id", "season", "team_id").distinct()
     lower = seeded.select("league_id", "season", F.col("team_id").alias("lower_id"))
     higher = seeded.select("league_id", "season", F.col("team_id").alias("higher_id"))
-    return (picks.select(*pick_keys, "lower_id", "higher_id", "winner_id")
+    return (picks.select(*pick_keys, "lower_id", "higher_id", value)
             .join(lower, ["season", "lower_id"]).join(higher, ["league_id", "season", "higher_id"])
-            .select(*pick_keys, "league_id", "lower_id", "higher_id", "winner_id"))
+            .select(*pick_keys, "league_id", "lower_id", "higher_id", value))
 
 
 def resolve(prepared: DataFrame, picks: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,8 +75,7 @@ def resolve(prepared: DataFrame, picks: DataFrame, keys: list[str]) -> DataFrame
     slot's winner is the pick for its two teams; with a team missing, or no winner for the pair, the
     slot and every slot it feeds stay undecided.
     """
-    slots = _slot_rows(prepared).groupBy("league_id", "season").agg(F.sort_array(F.collect_list(F.struct(
-        "round", "slot", "strong_seed", "weak_seed", "strong_team", "weak_team"))).alias("slots"))
+    slots = bracket_slots(prepared)
     pair = F.struct("lower_id", "higher_id")
     decided = F.when(F.col("winner_id").isNotNull(), F.struct(pair, "winner_id"))
     chosen = picks.groupBy(*keys).agg(F.map_from_entries(F.collect_list(decided)).alias("picks"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import bracket as bk
+from courtside.operators import odds as od
 from courtside.operators import winners as wn
 from courtside.sources.tables import Catalog
 
@@ -98,6 +99,18 @@ def entry_upset_picks(spark: SparkSession, folder: str) -> DataFrame:
     return bk.entry_upset_picks(resolve_bracket(spark, folder), actual_bracket(spark, folder), cat.seeds, cat.tourney_games)
 
 
+def advancement_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every seeded team's chance to reach and win each slot, by each entry's probabilities."""
+    cat = Catalog(spark, folder)
+    return od.advancement_odds(bk.prepare_slots(cat.slots, cat.seeds), wn.pick_winners(cat.entries, cat.teams), cat.seeds)
+
+
+def best_pool_bracket(spark: SparkSession, folder: str) -> DataFrame:
+    """The picks with the highest expected score in a points pool, for every entry's brackets."""
+    cat = Catalog(spark, folder)
+    return od.best_pool_bracket(advancement_odds(spark, folder), bk.prepare_slots(cat.slots, cat.seeds))
+
+
 def seed_line_win_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often the better seed line wins, per pair of seed lines, over all played tournament games."""
     cat = Catalog(spark, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtside.operators import baseline as bl
 from courtside.operators import features as ft
 from courtside.operators import pairs as pr
+from courtside.operators import ratings as rt
 from courtside.operators import records as rc
 from courtside.sources.tables import Catalog
 
@@ -21,6 +22,11 @@ def winless_unbeaten(spark: SparkSession, folder: str) -> DataFrame:
     return rc.winless_unbeaten(rc.season_records(Catalog(spark, folder).regular_games))
 
 
+def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's rating per season by its results and the strength of its opponents."""
+    return rt.team_ratings(Catalog(spark, folder).regular_games)
+
+
 def all_time_wins(spark: SparkSession, folder: str) -> DataFrame:
     """All-time regular-game wins per team, with its name, ranked from most wins down."""
     cat = Catalog(spark, folder)

@@ -67,3 +67,8 @@ def entry_log_loss(spark: SparkSession, folder: str) -> DataFrame:
 def leaderboard_top10(spark: SparkSession, folder: str) -> DataFrame:
     """The ten entries with the lowest pooled log loss."""
     return ev.leaderboard_top(_scored(spark, folder), 10)
+
+
+def entry_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entry's stated probabilities in ten bins, against the games actually won."""
+    return ev.entry_calibration(_scored(spark, folder))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from courtside.operators import bracket as bk
 from courtside.operators import checks as ck
 from courtside.operators import features as ft
+from courtside.operators import feed as fd
 from courtside.operators import model as md
 from courtside.operators import pairs as pr
 from courtside.operators import profile as pf
@@ -46,6 +47,20 @@ def ingest_raw_folder(spark: SparkSession, raw_folder: str, stage_folder: str) -
     return ingest_csv_folder(spark, raw_folder, stage_folder)
 
 
+def clean_game_feed(spark: SparkSession, folder: str, stage: str | None = None) -> DataFrame:
+    """The cleaned game feed, stored and read back: good games by season, others in quarantine.
+
+    One write makes both tables under `stage`: `status=good`, partitioned by season, and
+    `status=quarantine`, whose rows carry their reason.
+    """
+    cat = Catalog(spark, folder)
+    clean = fd.clean_games(cat.regular_games, cat.teams)
+    stored = clean.withColumn("status", F.when(F.col("reason").isNull(), "good").otherwise("quarantine"))
+    path = stage or stage_root(spark, folder, "feed")
+    stored.hint("rebalance", "status", "season").write.mode("overwrite").partitionBy("status", "season").parquet(path)
+    return spark.read.schema(stored.schema).parquet(path).select(*clean.columns)
+
+
 def _store_matrices(spark: SparkSession, cat, stage: str, template: str) -> tuple[DataFrame, DataFrame]:
     """Store team features, then the missing-cell report, then both matrices; returns the stored matrices.
 
