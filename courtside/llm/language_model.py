@@ -1,37 +1,31 @@
-"""Scoring texts with an n-gram language model held as a weighted backoff automaton.
+"""Scoring texts with a language model of all words, word pairs and triples of the training texts.
 
-Word counts are exact over all training texts. N-grams enter the model once they make up a fixed
-share of the training words, so there can be no more of them than one over that share, however
-large the corpus, and the automaton fits every task. Its states are the contexts, its arcs the
-n-grams; where a state has no arc for a word, a failure arc leads to the next shorter context at the
-cost of a backoff weight. A text is read once, from left to right, carrying state and sum.
-
-Words below the share for single words are met at the empty context only. What they add depends on
-their counts alone, so it comes from a join of those words with the counts.
+The model is a weighted backoff automaton: its states are the contexts (up to two words), its arcs
+the n-grams, and from every state a failure arc leads to the next shorter context. All weights
+follow from n-gram counts. Every n-gram counts, however rare, so the counts grow with the corpus
+and no machine holds them all: they are summed in buckets of n-gram hashes. A block of texts sends
+each of its n-grams to a bucket once and gets back the sums, which are the arcs that its texts use.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from math import log10
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from courtside.llm.text import Block, blocks, find_words, fold_of, sum_by_text, word_hashes
-from courtside.session import cut_lineage
+from courtside.llm.text import Block, blocks, find_words, fold_of, run_hashes, sum_by_text, word_hashes
 
 FOLDS = 5
 HELD_OUT_FOLD = 1
-WORD_SHARE = 5e-7
-NGRAM_SHARE = 5e-6
-DISCOUNT = 0.5
+ORDER = 3
+BACKOFF_COUNTS = (200.0, 30.0)
 END = np.uint64(0)
-BLOCK_TOKENS = 2_000_000
-_ID_BITS = 21
+GROUP_BYTES = 8 << 20
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -49,224 +43,92 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @dataclass
-class Vocabulary:
-    """Words above the share, by hash, with their counts; and the totals of all training tokens."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    distinct: int
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """The words' places in the vocabulary, or -1."""
-        if not len(self.hashes):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, -1)
-
-    def log_share(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of the smoothed share of words with these counts."""
-        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-
-
-def fields_of(record: object) -> tuple:
-    """A record's fields in order: plain data, as broadcasts need."""
-    return tuple(vars(record).values())
-
-
-def _ngrams(numbers: np.ndarray, order: int) -> np.ndarray:
-    """Keys of all runs of `order` vocabulary words that stay within a text (word 0 ends a text)."""
-    count = max(0, len(numbers) - order + 1)
-    keys, valid = np.zeros(count, np.int64), np.ones(count, bool)
-    for n in range(order):
-        part = numbers[n:n + count]
-        keys = keys << _ID_BITS | part
-        valid &= (part >= 0) & ((part > 0) | (n == order - 1))
-    return keys[valid]
+class Ngrams:
+    """All n-grams of some texts.
 
-
-@dataclass
-class BackoffAutomaton:
-    """States are numbers of contexts, 0 the empty one.
-
-    `arcs` maps state and word to (log10 probability, next state); `fails` gives each state's backoff
-    weight (log10) and the state of its shorter context; `starts` the states of single words.
+    `bounds` has the texts' borders in the row of tokens, `ends` for each order the tokens at which
+    an n-gram ends, and `keys` the n-grams' hashes, order by order.
     """
 
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    fails: list[tuple[float, int]] = field(default_factory=lambda: [(0.0, 0)])
-    starts: dict[int, int] = field(default_factory=dict)
-
-    def read(self, numbers: list[int], singles: list[float]) -> float:
-        """The log10 probability of a text's words, those outside the vocabulary without their own share."""
-        arcs, fails, starts = self.arcs, self.fails, self.starts
-        state, total = 0, 0.0
-        for word, single in zip(numbers, singles):
-            while state:
-                arc = arcs.get(state << _ID_BITS | word) if word >= 0 else None
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                weight, state = fails[state]
-                total += weight
-            else:
-                total += single
-                state = starts.get(word, 0)
-        return total
+    bounds: np.ndarray
+    ends: list[np.ndarray]
+    keys: np.ndarray
 
 
-def build_automaton(vocabulary: Vocabulary, pairs: dict[int, int], triples: dict[int, int]) -> BackoffAutomaton:
-    """The automaton of the given n-gram counts, by absolute discounting with backoff."""
-    automaton = BackoffAutomaton()
-    mask = (1 << _ID_BITS) - 1
-    single = 10 ** vocabulary.log_share(vocabulary.counts)
-    states = automaton.starts
-    for key in sorted(pairs):
-        if key >> _ID_BITS not in states:
-            states[key >> _ID_BITS] = len(automaton.fails)
-            automaton.fails.append((0.0, 0))
-    contexts = {key >> _ID_BITS: 0 for key in sorted(triples)}
-    for context in contexts:
-        contexts[context] = len(automaton.fails)
-        automaton.fails.append((0.0, states.get(context & mask, 0)))
-    chance = {key: (count - DISCOUNT) / int(vocabulary.counts[key >> _ID_BITS]) for key, count in pairs.items()}
-    for key, p in chance.items():
-        automaton.arcs[states[key >> _ID_BITS] << _ID_BITS | key & mask] = (log10(p), contexts.get(key, states.get(key & mask, 0)))
-    long_chance = {key: (count - DISCOUNT) / pairs[key >> _ID_BITS] for key, count in triples.items()}
-    for key, p in long_chance.items():
-        suffix = key & (1 << 2 * _ID_BITS) - 1
-        automaton.arcs[contexts[key >> _ID_BITS] << _ID_BITS | key & mask] = (log10(p), contexts.get(suffix, states.get(key & mask, 0)))
-    for found, lower, numbers in ((chance, lambda k: single[k & mask], states), (long_chance, lambda k: chance[k & (1 << 2 * _ID_BITS) - 1], contexts)):
-        seen: dict[int, list[float]] = {}
-        for key, p in found.items():
-            sums = seen.setdefault(key >> _ID_BITS, [0.0, 0.0])
-            sums[0] += p
-            sums[1] += lower(key)
-        for context, (own, shorter) in seen.items():
-            state = numbers[context]
-            automaton.fails[state] = (log10(max(1 - own, 1e-12) / max(1 - shorter, 1e-12)), automaton.fails[state][1])
-    return automaton
-
-
-def _number_blocks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[np.ndarray]:
-    """A task's words as vocabulary numbers, in blocks of at least `BLOCK_TOKENS` if there are so many."""
-    ready, pending, held = [], [], 0
-    for batch in batches:
-        for block in blocks(batch.column(0)):
-            pending.append(vocabulary.numbers(_tokens(block)[0]))
-            held += len(pending[-1])
-            if held >= BLOCK_TOKENS:
-                if ready:
-                    yield np.concatenate(ready)
-                ready, pending, held = pending, [], 0
-    if ready or pending:
-        yield np.concatenate([*ready, *pending])
+def _ngrams(texts: pa.ChunkedArray) -> Ngrams:
+    found = [_tokens(block) for chunk in texts.chunks for block in blocks(chunk)]
+    hashes = np.concatenate([h for h, _ in found])
+    lengths = np.concatenate([np.diff(b) for _, b in found])
+    bounds = np.append(0, np.cumsum(lengths))
+    place = np.arange(len(hashes)) - np.repeat(bounds[:-1], lengths)
+    ends = [np.flatnonzero(place >= n) for n in range(ORDER)]
+    return Ngrams(bounds, ends, np.concatenate([run_hashes(hashes, n + 1)[at - n] for n, at in enumerate(ends)]))
 
 
-def _frequent_ngrams(training: DataFrame, vocabulary: Vocabulary, order: int, share: float) -> dict[int, int]:
-    """Exact counts of the n-grams that make up `share` of the training tokens.
+def token_scores(counts: list[np.ndarray], tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """log10 probabilities of tokens, by smoothed word shares alone and by the whole model.
 
-    Each block of texts reports the n-grams that reach half that share in it. What is left out of an
-    n-gram's reports is then less than half the share of all tokens, so the wanted ones are among
-    those whose reports add up to the other half: two over the share at most. These are counted.
+    `counts[n]` has for each token how often the n-gram of n + 1 words that ends there was seen; it
+    is -1 where the text has no such n-gram yet. A context seen c times fails with the weight
+    k / (c + k), k being its order's backoff count, and each arc has the rest by its own count.
     """
-    context = training.sparkSession.sparkContext
-    known = context.broadcast(fields_of(vocabulary))
+    share = (counts[0] + 0.5) / (tokens + 0.5 * (distinct + 1))
+    chance = share
+    for n, k in enumerate(BACKOFF_COUNTS, 1):
+        context = np.append(0, counts[n - 1][:-1])
+        chance = np.where(counts[n] >= 0, (counts[n] + k * chance) / (np.maximum(context, 0) + k), chance)
+    return np.log10(share), np.log10(chance)
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for numbers in _number_blocks(batches, Vocabulary(*known.value)):
-            keys, counts = np.unique(_ngrams(numbers, order), return_counts=True)
-            enough = counts >= share / 2 * len(numbers)
-            yield pa.RecordBatch.from_pydict({"key": keys[enough], "n": counts[enough]})
 
-    tasks = max(1, vocabulary.tokens // (2 * BLOCK_TOKENS))
-    reports = training.coalesce(tasks).mapInArrow(report, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    keys = reports.where(F.col("n") >= share / 2 * vocabulary.tokens).select("key").toArrow()["key"].to_numpy()
-    wanted = context.broadcast(np.sort(keys))
+def score_documents(docs: DataFrame, learned: Column) -> DataFrame:
+    """Log10 probabilities of every whole text under a model of the texts of `learned` rows.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, vocabulary = wanted.value, Vocabulary(*known.value)
-        total = np.zeros(len(keys), np.int64)
-        for batch in batches:
-            for block in blocks(batch.column(0)):
-                found = _ngrams(vocabulary.numbers(_tokens(block)[0]), order)
-                at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-                total += np.bincount(at[keys[at] == found], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"key": keys[seen], "n": total[seen]})
-
-    if not len(keys):
-        return {}
-    counts = training.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= share * vocabulary.tokens).toArrow()
-    return dict(zip(found["key"].to_pylist(), found["n"].to_pylist()))
-
-
-@dataclass
-class LanguageModel:
-    """The automaton, its vocabulary, and the table (word, n) of all training words' counts."""
-
-    vocabulary: Vocabulary
-    automaton: BackoffAutomaton
-    words: DataFrame
-
-
-def train(training: DataFrame, word_share: float = WORD_SHARE, ngram_share: float = NGRAM_SHARE) -> LanguageModel:
-    """Learn from every whole text of `training`; null texts count as empty, other columns are ignored."""
-    training = training.select("text")
-    words = cut_lineage(training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    frequent = words.where((F.col("n") >= word_share * total["tokens"]) | (F.col("word") == int(END))).toArrow()
-    hashes = frequent["word"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    vocabulary = Vocabulary(hashes[order], frequent["n"].to_numpy()[order], total["tokens"], total["distinct"])
-    pairs, triples = (_frequent_ngrams(training, vocabulary, n, ngram_share) if total["tokens"] else {} for n in (2, 3))
-    return LanguageModel(vocabulary, build_automaton(vocabulary, pairs, triples), words)
-
-
-READING = "struct<n_tokens: long, base: double, model: double, others: array<long>>"
-
-
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Log10 probabilities of every whole text, one row per document.
-
-    Returns doc_id, n_tokens (words and one end), n_known (those seen in training), train_tokens,
-    base_score (by smoothed word shares alone) and score (by the model). Null and empty texts have
-    the end token only. Repeated rows and null ids give one row each.
+    Returns one row per document: doc_id, n_tokens (words and one end), n_known (those seen in
+    training), train_tokens, base_score (by smoothed word shares alone) and score (by the model).
+    Null and empty texts have the end token only. Repeated rows and null ids give one row each.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((fields_of(model.vocabulary), fields_of(model.automaton)))
-
-    @F.arrow_udf(READING)
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, automaton = Vocabulary(*sent.value[0]), BackoffAutomaton(*sent.value[1])
-        shares = np.append(vocabulary.log_share(vocabulary.counts), 0.0)
-        for texts in batches:
-            parts = []
-            for block in blocks(texts):
-                hashes, bounds = _tokens(block)
-                numbers = vocabulary.numbers(hashes)
-                singles = shares[numbers]
-                words, values, cuts = numbers.tolist(), singles.tolist(), bounds.tolist()
-                scores = [automaton.read(words[a:b], values[a:b]) for a, b in zip(cuts, cuts[1:])]
-                other = numbers < 0
-                ends = np.append(0, np.cumsum(other))[bounds].astype(np.int32)
-                others = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[other].view(np.int64)))
-                parts.append(pa.StructArray.from_arrays(
-                    [pa.array(np.diff(bounds)), pa.array(sum_by_text(singles, bounds)), pa.array(scores, pa.float64()), others],
-                    ["n_tokens", "base", "model", "others"]))
-            kind = pa.struct([("n_tokens", pa.int64()), ("base", pa.float64()), ("model", pa.float64()), ("others", pa.list_(pa.int64()))])
-            yield pa.concat_arrays([p.cast(kind) for p in parts]) if parts else pa.array([], kind)
-
-    texts = cut_lineage(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), read("text").alias("r")).select("doc_id", "row", "r.*"))
-    size = model.vocabulary.tokens + 0.5 * (model.vocabulary.distinct + 1)
-    found = texts.select("row", F.explode("others").alias("word")).join(model.words, "word", "left")
-    sums = found.groupBy("row").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / size)).alias("rest"), F.count_if(F.col("n").isNull()).alias("unknown"))
-    rest = F.coalesce("rest", F.lit(0.0))
-    return texts.drop("others").join(sums, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + rest).alias("base_score"), (F.col("model") + rest).alias("score"))
+    docs = docs.select("doc_id", "text", learned.alias("learned"))
+    words = docs.where("learned").select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    groups = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
+    edges = np.array([(n << 64) // groups for n in range(1, groups)], np.uint64)
+    texts = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
+
+    def send(table: pa.Table) -> pa.Table:
+        """A block's n-grams with their counts in its training texts, one row per bucket."""
+        found = _ngrams(table["text"])
+        known = np.repeat(table["learned"].to_numpy().astype(bool), np.diff(found.bounds))
+        keys, at = np.unique(found.keys, return_inverse=True)
+        counts = np.bincount(at, np.concatenate([known[ends] for ends in found.ends])).astype("<u4")
+        cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+        return pa.table({"bucket": pa.array(range(groups), pa.int64()), "block": pa.array([table["block"][0].as_py()] * groups, pa.int64()),
+                         "keys": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                         "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        """The sums of a bucket's n-grams over all blocks, sent back to each block in its own order."""
+        sent = table["keys"].to_pylist()
+        _, at = np.unique(np.frombuffer(b"".join(sent), "<u8"), return_inverse=True)
+        sums = np.bincount(at, np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")).astype("<i8")[at]
+        cuts = np.cumsum([0, *(len(keys) // 8 for keys in sent)]).tolist()
+        return pa.table({"block": table["block"], "bucket": table["bucket"],
+                         "sums": pa.array([sums[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        found = _ngrams(table["text"])
+        sums = np.frombuffer(b"".join(answers.sort_by("bucket")["sums"].to_pylist()), "<i8")
+        seen = sums[np.unique(found.keys, return_inverse=True)[1]]
+        counts = [np.full(found.bounds[-1], -1) for _ in range(ORDER)]
+        for row, ends, part in zip(counts, found.ends, np.split(seen, np.cumsum([len(e) for e in found.ends])[:-1])):
+            row[ends] = part
+        base, model = token_scores(counts, tokens, distinct)
+        return pa.table({"doc_id": table["doc_id"], "n_tokens": np.diff(found.bounds), "n_known": sum_by_text((counts[0] > 0).astype(np.int64), found.bounds),
+                         "train_tokens": np.full(len(table), tokens), "base_score": sum_by_text(base, found.bounds), "score": sum_by_text(model, found.bounds)})
+
+    sent = texts.groupBy("block").applyInArrow(send, "bucket long, block long, keys binary, counts binary")
+    answers = sent.groupBy("bucket").applyInArrow(add, "block long, bucket long, sums binary")
+    fields = [StructField(n, LongType()) for n in ("n_tokens", "n_known", "train_tokens")] + [StructField(n, DoubleType()) for n in ("base_score", "score")]
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, StructType([docs.schema["doc_id"], *fields]))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -87,5 +87,5 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its log10 probability under a language model learned from four fifths of them."""
     docs = read_table(spark, folder, "documents")
     held_out: Column = language_model.held_out(F.col("doc_id"))
-    scored = language_model.score_documents(docs, language_model.train(docs.where(~held_out)))
+    scored = language_model.score_documents(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
