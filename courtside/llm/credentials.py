@@ -110,17 +110,25 @@ class SecretFormats:
         return max((a.log_likelihood(classes) for a in self.credentials), default=-np.inf) - self.ordinary.log_likelihood(classes)
 
 
+def sample_values(found: DataFrame, per_kind: int) -> DataFrame:
+    """A uniform sample of the different values of each kind, `per_kind` at most: kind, value.
+
+    Values are dealt into slots by one hash, and each slot gives the value with the least other hash,
+    so that the sample is as mixed as the values, however many there are.
+    """
+    slot = F.pmod(F.xxhash64("value"), F.lit(per_kind)).alias("slot")
+    return found.groupBy("kind", slot).agg(F.min_by("value", F.xxhash64(F.lit("order"), "value")).alias("value")).select("kind", "value")
+
+
 def learn_formats(docs: DataFrame, per_kind: int = EXAMPLES_PER_KIND) -> SecretFormats:
     """Learn formats from the credentials that known patterns find in `docs`.
 
-    Up to `per_kind` different strings of each kind are used: values are dealt into that many slots
-    by hash, and each slot gives its least value. Ordinary words are learned in capitals as well.
+    Up to `per_kind` different strings of each kind are used. Ordinary words are learned in capitals
+    as well.
     """
     examples_in = F.arrow_udf(_examples, "array<struct<kind: int, value: string>>")
-    found = docs.select(F.inline(examples_in("text")))
-    slots = found.groupBy("kind", F.pmod(F.xxhash64("value"), F.lit(per_kind)).alias("slot")).agg(F.min("value").alias("value"))
     examples = defaultdict(list)
-    for row in sorted(slots.select("kind", "value").collect()):
+    for row in sorted(sample_values(docs.select(F.inline(examples_in("text"))), per_kind).collect()):
         examples[row["kind"]].append(row["value"].translate(_CLASSES))
     ordinary = FormatAutomaton([*examples[3], *map(str.upper, examples[3])], _CLASS_COUNT)
     return SecretFormats([FormatAutomaton(examples[k], _CLASS_COUNT) for k in range(3) if examples[k]], ordinary)
