@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import (credentials, decontamination, language_model, packing, passages, quality, sharding, simhash,
-                           token_counts, vector_search)
+from courtside.llm import (credentials, decontamination, fill_in_middle, language_id, language_model, lexical_search, packing,
+                           passages, quality, sharding, simhash, token_counts, vector_search)
 
 SHARDS = tuple(f"shard-{n:03d}" for n in range(256))
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -89,3 +89,24 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out: Column = language_model.held_out(F.col("doc_id"))
     scored = language_model.score_documents(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by the words they share."""
+    return lexical_search.top_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how its text was rearranged, with digests of the result and of the text restored from it."""
+    texts = fill_in_middle.rearrange(read_table(spark, folder, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its language by models learned from three quarters of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = language_id.held_out(F.col("doc_id"))
+    found = language_id.predict_languages(docs, language_id.train(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
