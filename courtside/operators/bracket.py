@@ -53,7 +53,7 @@ def bracket_slots(prepared: DataFrame) -> DataFrame:
 
 
 def bracket_picks(picks: DataFrame, seeds: DataFrame, pick_keys: list[str], value: str = "winner_id") -> DataFrame:
-    """Picks of pairs of two teams seeded in the same league and season, with that league and `value`.
+    """Picks of pairs of two different teams seeded in the same league and season, with that league and `value`.
 
     These are the only picks a bracket can use, at most one per pair of seeded teams, so the
     table is bounded by the bracket fields however many other pairs the picks hold.
@@ -61,7 +61,7 @@ def bracket_picks(picks: DataFrame, seeds: DataFrame, pick_keys: list[str], valu
     seeded = seeds.select("league_id", "season", "team_id").distinct()
     lower = seeded.select("league_id", "season", F.col("team_id").alias("lower_id"))
     higher = seeded.select("league_id", "season", F.col("team_id").alias("higher_id"))
-    return (picks.select(*pick_keys, "lower_id", "higher_id", value)
+    return (picks.select(*pick_keys, "lower_id", "higher_id", value).where("lower_id <> higher_id")
             .join(lower, ["season", "lower_id"]).join(higher, ["league_id", "season", "higher_id"])
             .select(*pick_keys, "league_id", "lower_id", "higher_id", value))
 
@@ -72,13 +72,21 @@ def resolve(prepared: DataFrame, picks: DataFrame, keys: list[str]) -> DataFrame
     `picks` hold one winner per pair of seeded teams and bracket (`keys`, which include `league_id`
     and `season`). A bracket has 67 slots and at most one pick per pair of its 68 teams, so both are
     gathered in its row once, and a fold over the slots in round order carries the winners so far. A
-    slot's winner is the pick for its two teams; with a team missing, or no winner for the pair, the
-    slot and every slot it feeds stay undecided.
+    slot's winner is the pick for its two teams, whichever is named first; with a team missing, no
+    winner for the pair, or different ones in the two orders, the slot and every slot it feeds stay
+    undecided.
     """
     slots = bracket_slots(prepared)
-    pair = F.struct("lower_id", "higher_id")
-    decided = F.when(F.col("winner_id").isNotNull(), F.struct(pair, "winner_id"))
-    chosen = picks.groupBy(*keys).agg(F.map_from_entries(F.collect_list(decided)).alias("picks"))
+    pair = F.struct(F.least("lower_id", "higher_id").alias("lower_id"), F.greatest("lower_id", "higher_id").alias("higher_id"))
+    decided = F.when(F.col("winner_id").isNotNull(), F.struct(pair.alias("pair"), "winner_id"))
+    listed = picks.groupBy(*keys).agg(F.sort_array(F.collect_set(decided)).alias("listed"))
+
+    def agreed(pick: Column, place: Column) -> Column:
+        """Whether the sorted picks beside this one are of other pairs."""
+        beside = [F.get("listed", place + step)["pair"] for step in (-1, 1)]
+        return ~(pick["pair"].eqNullSafe(beside[0]) | pick["pair"].eqNullSafe(beside[1]))
+
+    chosen = listed.select(*keys, F.map_from_entries(F.filter("listed", agreed)).alias("picks"))
 
     def team(winners: Column, slot: Column, side: str) -> Column:
         return F.coalesce(slot[f"{side}_team"], F.try_element_at(winners, slot[f"{side}_seed"]))
@@ -86,7 +94,8 @@ def resolve(prepared: DataFrame, picks: DataFrame, keys: list[str]) -> DataFrame
     def play(winners: Column, slot: Column) -> Column:
         teams = team(winners, slot, "strong"), team(winners, slot, "weak")
         met = F.struct(F.least(*teams).alias("lower_id"), F.greatest(*teams).alias("higher_id"))
-        return F.map_concat(winners, F.create_map(slot["slot"], F.try_element_at("picks", met)))
+        winner = F.when(teams[0] != teams[1], F.try_element_at("picks", met))
+        return F.map_concat(winners, F.create_map(slot["slot"], winner))
 
     nobody = F.expr("cast(map() as map<string, bigint>)")
     played = chosen.join(slots, ["league_id", "season"]).select(*keys, "slots", F.aggregate("slots", nobody, play).alias("winners"))
@@ -276,7 +285,7 @@ def _resolve_sql(picks_sql: str, brackets_sql: str, keys: list[str], pick_keys:
         ctes.append(
             f"w{r} AS (SELECT {k}, s.slot, bp.winner_id FROM s{r} s JOIN bp ON {pk} "
             f"AND bp.lower_id = least(s.strong_team, s.weak_team) AND bp.higher_id = greatest(s.strong_team, s.weak_team) "
-            f"WHERE s.round = {r} AND s.strong_team IS NOT NULL AND s.weak_team IS NOT NULL AND bp.winner_id IS NOT NULL)")
+            f"WHERE s.round = {r} AND s.strong_team <> s.weak_team AND bp.winner_id IS NOT NULL)")
         ctes.append(
             f"s{r + 1} AS (SELECT {k}, s.slot, s.round, s.strong_seed, s.weak_seed, "
             f"coalesce(s.strong_team, ws.winner_id) AS strong_team, coalesce(s.weak_team, wk.winner_id) AS weak_team, "
@@ -293,9 +302,11 @@ def _resolve_sql(picks_sql: str, brackets_sql: str, keys: list[str], pick_keys:
 
 def resolve_bracket_sql(pick_winners_sql: str) -> str:
     seeded = "(SELECT DISTINCT league_id, season, team_id FROM seeds)"
-    picks = (f"SELECT p.entry_id, p.season, sl.league_id, p.lower_id, p.higher_id, p.winner_id FROM ({pick_winners_sql}) p "
+    picks = ("SELECT p.entry_id, p.season, sl.league_id, least(p.lower_id, p.higher_id) AS lower_id, greatest(p.lower_id, p.higher_id) AS higher_id, "
+             f"CASE WHEN min(p.winner_id) = max(p.winner_id) THEN min(p.winner_id) END AS winner_id FROM ({pick_winners_sql}) p "
              f"JOIN {seeded} sl ON sl.season = p.season AND sl.team_id = p.lower_id "
-             f"JOIN {seeded} sh ON sh.league_id = sl.league_id AND sh.season = p.season AND sh.team_id = p.higher_id")
+             f"JOIN {seeded} sh ON sh.league_id = sl.league_id AND sh.season = p.season AND sh.team_id = p.higher_id "
+             "WHERE p.lower_id <> p.higher_id GROUP BY 1, 2, 3, 4, 5")
     brackets = "SELECT DISTINCT entry_id, league_id, season FROM bp"
     return _resolve_sql(picks, brackets, ENTRY_KEYS, ["entry_id", "season"])
 

@@ -190,28 +190,40 @@ def _score_rows(games: DataFrame) -> DataFrame:
                                            for m, e in score_measures()])))
 
 
-def score_histograms(games: DataFrame, bins: int = 30) -> DataFrame:
-    """Equal-width histograms of winning score, losing score and margin, empty bins included.
+def _histograms(rows: DataFrame, key: str, bins: int) -> DataFrame:
+    """Equal-width histograms of `x` for every value of `key`, empty bins included.
 
-    The range of each measure is a one-row aggregate; the bin counts are a partial aggregate on
-    `(measure, bin)`, so only bins cross the shuffle.
+    The range of each key is one row of a partial aggregate; the bin counts are a partial aggregate on
+    the key and bin, so only bins cross the shuffle. There must be few keys: their ranges are broadcast.
     """
-    rows = _score_rows(games).where(F.col("x").isNotNull())
-    ranges = rows.groupBy("measure").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    ranges = rows.groupBy(key).agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     lo, hi, x = F.col("lo"), F.col("hi"), F.col("x")
     bin_of = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.lit(bins), (F.lit(1) + F.floor(F.lit(bins) * (x - lo) / (hi - lo))).cast("int")))
-    # One row per measure: three rows, broadcast to every partition.
-    counts = (rows.join(F.broadcast(ranges), "measure")
-              .groupBy("measure", bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n")))
-    grid = ranges.select("measure", "lo", "hi", F.explode(F.sequence(
-        F.lit(1), F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.lit(bins)))).alias("bin"))
-    width = (F.col("hi") - F.col("lo")).cast("double")
-    return (grid.join(counts, ["measure", "bin"], "left")
-            .select("measure", F.col("bin").cast("int"),
-                    (F.col("lo") + (F.col("bin") - 1) * width / bins).alias("bin_lo"),
-                    (F.col("lo") + F.col("bin") * width / bins).alias("bin_hi"),
-                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+    counts = rows.join(F.broadcast(ranges), key).groupBy(key, bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    grid = ranges.select(key, "lo", "hi", F.explode(F.sequence(F.lit(1), F.when(hi == lo, F.lit(1)).otherwise(F.lit(bins)))).alias("bin"))
+    width = (hi - lo).cast("double")
+    return (grid.join(counts, [key, "bin"], "left")
+            .select(key, F.col("bin").cast("int"), (lo + (F.col("bin") - 1) * width / bins).alias("bin_lo"),
+                    (lo + F.col("bin") * width / bins).alias("bin_hi"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+
+
+def score_histograms(games: DataFrame, bins: int = 30) -> DataFrame:
+    """Equal-width histograms of winning score, losing score and margin, empty bins included."""
+    return _histograms(_score_rows(games).where(F.col("x").isNotNull()), "measure", bins)
+
+
+def column_histograms(df: DataFrame, table_name: str, bins: int = 8) -> DataFrame:
+    """The small histogram of every numeric column that belongs beside its profile.
+
+    Each column spans its least to its greatest value. NULL and NaN cells are left out, and a column
+    with nothing else has no rows; so has a table without numeric columns.
+    """
+    numeric = [f.name for f in df.schema.fields if column_kind(f.dataType) == "numeric"]
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("x")) for c in numeric]
+    nothing = F.expr("cast(array() as array<struct<column_name: string, x: double>>)")
+    rows = df.select(F.inline(F.array(*cells) if cells else nothing)).where("x is not null and not isnan(x)")
+    return _histograms(rows, "column_name", bins).select(F.lit(table_name).alias("table_name"), "column_name", "bin", "bin_lo", "bin_hi", "n")
 
 
 QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
@@ -334,3 +346,21 @@ def matrix_missing_profile_sql(training_sql: str, training_columns: list[str], s
                          f"CASE WHEN count(*) > 0 THEN 1 - (count(*) - count({c})) / count(*) END AS complete_rate "
                          f"FROM {label}_m")
     return f"WITH training_m AS ({training_sql}), scoring_m AS ({scoring_sql}) " + " UNION ALL ".join(parts)
+
+
+def column_histograms_sql(table: str, columns: list[str], bins: int = 8) -> str:
+    """Reference SQL for the histograms of `table`'s numeric columns."""
+    cells = " UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS x FROM {table}" for c in columns)
+    return f"""
+WITH v AS (SELECT * FROM ({cells}) WHERE x IS NOT NULL AND NOT isnan(x)),
+g AS (SELECT column_name, min(x) AS lo, max(x) AS hi FROM v GROUP BY 1),
+b AS (SELECT column_name, lo, hi, unnest(range(1, CASE WHEN lo = hi THEN 2 ELSE {bins + 1} END)) AS bin FROM g),
+c AS (SELECT v.column_name, CASE WHEN lo = hi THEN 1 ELSE least({bins}, 1 + CAST(floor({bins} * (x - lo) / (hi - lo)) AS INTEGER)) END AS bin, count(*) AS n
+      FROM v JOIN g ON g.column_name = v.column_name GROUP BY 1, 2)
+SELECT '{table}' AS table_name, b.column_name, CAST(b.bin AS INTEGER) AS bin, lo + (b.bin - 1) * (hi - lo) / {bins} AS bin_lo,
+       lo + b.bin * (hi - lo) / {bins} AS bin_hi, coalesce(c.n, 0) AS n
+FROM b LEFT JOIN c ON c.column_name = b.column_name AND c.bin = b.bin
+"""
+
+
+GAME_HISTOGRAMS_SQL = column_histograms_sql("regular_games", [c for c, kind in _regular_games_columns() if kind == "numeric"])

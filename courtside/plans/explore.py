@@ -67,6 +67,11 @@ def approx_profile_columns(spark: SparkSession, folder: str, table: str = "regul
     return pf.profile_columns(Catalog(spark, folder)[table], table, approximate=True)
 
 
+def column_histograms(spark: SparkSession, folder: str, table: str = "regular_games", bins: int = 8) -> DataFrame:
+    """A small histogram of every numeric column of one table."""
+    return pf.column_histograms(Catalog(spark, folder)[table], table, bins)
+
+
 def score_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Thirty-bin histograms of winning score, losing score and margin."""
     return pf.score_histograms(Catalog(spark, folder).regular_games)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import baseline as bl
 from courtside.operators import features as ft
+from courtside.operators import form as fm
 from courtside.operators import pairs as pr
 from courtside.operators import ratings as rt
 from courtside.operators import records as rc
@@ -99,3 +100,21 @@ def scoring_matrix(spark: SparkSession, folder: str, template: str = "submission
     parsed = pr.parse_pair_keys(cat[template])
     feats = ft.team_features(ft.season_stats(cat.regular_games))
     return ft.scoring_matrix(parsed, feats, cat.seeds)
+
+
+def form_before_game(spark: SparkSession, folder: str) -> DataFrame:
+    """Both teams' record and mean margin before each regular game."""
+    cat = Catalog(spark, folder)
+    return fm.form_before_game(fm.good_games(cat.regular_games, cat.teams))
+
+
+def win_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest winning and losing run of every team in every season."""
+    cat = Catalog(spark, folder)
+    return fm.win_streaks(fm.good_games(cat.regular_games, cat.teams))
+
+
+def common_opponents(spark: SparkSession, folder: str, template: str = "submission_template") -> DataFrame:
+    """Both teams of every template pair by their results against opponents that both met."""
+    cat = Catalog(spark, folder)
+    return fm.common_opponents(cat[template], fm.good_games(cat.regular_games, cat.teams))

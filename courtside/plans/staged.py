@@ -61,6 +61,19 @@ def clean_game_feed(spark: SparkSession, folder: str, stage: str | None = None)
     return spark.read.schema(stored.schema).parquet(path).select(*clean.columns)
 
 
+def _store_seasons(spark: SparkSession, df: DataFrame, path: str, source: DataFrame) -> DataFrame:
+    """Replace the seasons of `source`, which `df` was made from, in a stage table and read those back.
+
+    Seasons stored by earlier runs stay in the table but are no part of the result.
+    """
+    write_stage(df, path, replace_seasons_only=True)
+    seasons = [r[0] for r in source.select("season").distinct().collect()]
+    if not seasons:
+        return df.limit(0)
+    inside = F.col("season").isin([s for s in seasons if s is not None])
+    return read_stage(spark, path, df.columns).where(inside | F.col("season").isNull() if None in seasons else inside)
+
+
 def _store_matrices(spark: SparkSession, cat, stage: str, template: str) -> tuple[DataFrame, DataFrame]:
     """Store team features, then the missing-cell report, then both matrices; returns the stored matrices.
 
@@ -68,15 +81,13 @@ def _store_matrices(spark: SparkSession, cat, stage: str, template: str) -> tupl
     the season partitions present in the new rows.
     """
     feats = ft.team_features(ft.season_stats(cat.regular_games))
-    write_stage(feats, f"{stage}/team_features", replace_seasons_only=True)
-    stored_feats = read_stage(spark, f"{stage}/team_features", feats.columns)
+    stored_feats = _store_seasons(spark, feats, f"{stage}/team_features", cat.regular_games)
+    parsed = pr.parse_pair_keys(cat[template])
     training = ft.training_matrix(cat.tourney_games, stored_feats, cat.seeds)
-    scoring = ft.scoring_matrix(pr.parse_pair_keys(cat[template]), stored_feats, cat.seeds)
+    scoring = ft.scoring_matrix(parsed, stored_feats, cat.seeds)
     write_stage(pf.matrix_missing_profile(training, scoring), f"{stage}/missing_profile")
-    write_stage(training, f"{stage}/training_matrix", replace_seasons_only=True)
-    write_stage(scoring, f"{stage}/scoring_matrix", replace_seasons_only=True)
-    return (read_stage(spark, f"{stage}/training_matrix", training.columns),
-            read_stage(spark, f"{stage}/scoring_matrix", scoring.columns))
+    return (_store_seasons(spark, training, f"{stage}/training_matrix", cat.tourney_games),
+            _store_seasons(spark, scoring, f"{stage}/scoring_matrix", parsed))
 
 
 def build_feature_matrices(spark: SparkSession, folder: str, stage: str | None = None,

@@ -16,16 +16,27 @@ MISSING_TEXT = "NA"
 CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV has cells with line breaks: then some line holds an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str, by_record: bool | None = None) -> DataFrame:
     """Read one CSV with a header into a typed table.
 
+    `by_record` reads a quoted cell across line breaks, which keeps Spark from splitting a file among
+    tasks. Unless it is given, the file is searched for such cells first and read that way only if it
+    has one.
+
     Headers are mapped to snake_case (`WTeamID` gives `w_team_id`). Known tables get their
     declared types: every cell is read as text and cast with `try_cast`, so a cell that does not
     parse becomes NULL instead of failing the job. Other tables get inferred types. String values
     keep their case and surrounding spaces.
     """
     known = SCHEMAS.get(name)
-    reader = spark.read.options(**CSV_FORMAT).option("nullValue", MISSING_TEXT).option("mode", "PERMISSIVE")
+    by_record = has_line_breaks(spark, path) if by_record is None else by_record
+    reader = spark.read.options(**CSV_FORMAT).option("multiLine", by_record).option("nullValue", MISSING_TEXT).option("mode", "PERMISSIVE")
     if known is None:
         raw = reader.option("inferSchema", True).csv(path)
         return raw.toDF(*[snake_name(c) for c in raw.columns])

@@ -29,9 +29,11 @@ def _keep_current(agg: DataFrame, work: str, finish=None) -> DataFrame:
     """Run `agg` in complete mode until the files present are read; returns the current result.
 
     Each batch writes a new version of the result, and readers take the newest finished one, so there
-    is always a whole table to read. Of the versions written in this run, the last two are kept.
+    is always a whole table to read. Of the versions written in this run, the last two are kept. While
+    no file has arrived yet, the result is empty.
     """
     spark, written = agg.sparkSession, []
+    schema = (finish(agg) if finish else agg).schema
 
     def write(batch: DataFrame, epoch: int) -> None:
         path = f"{work}/result/{epoch}"
@@ -43,6 +45,8 @@ def _keep_current(agg: DataFrame, work: str, finish=None) -> DataFrame:
     query = (agg.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
+    if not path_exists(spark, f"{work}/result"):
+        return spark.createDataFrame([], schema)
     return current_result(spark, work)
 
 

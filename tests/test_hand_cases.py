@@ -160,6 +160,20 @@ def test_bracket_resolution(spark):
     assert _winners(spark, absent) == {"W02": 5, "R1W1": 1, "R1W2": None, "R2W1": None}
 
 
+def test_bracket_pairs_are_found_in_either_order(spark):
+    preds = {(2, 5): 0.4, (1, 4): 0.9, (3, 5): 0.3, (1, 5): 0.45, (1, 2): 0.6, (1, 3): 0.7}
+    turned = {(5, 2) if k == (2, 5) else k: 0.6 if k == (2, 5) else v for k, v in preds.items()}
+    assert _winners(spark, turned) == _winners(spark, preds)
+    assert _winners(spark, {**preds, (5, 2): 0.6}) == _winners(spark, preds)
+    # The two orders name different winners, so the play-in stays open.
+    assert _winners(spark, {**preds, (5, 2): 0.4}) == {"W02": None, "R1W1": 1, "R1W2": None, "R2W1": None}
+
+
+def test_a_team_does_not_beat_an_empty_side(spark):
+    itself = {(1, 1): 0.9, (3, 3): 0.9, (1, 4): 0.9}
+    assert _winners(spark, itself) == {"W02": None, "R1W1": 1, "R1W2": None, "R2W1": None}
+
+
 def test_pick_winners_rules(spark):
     teams = spark.createDataFrame([(1, "Same", 7, 2000, 2024), (2, "Same", 7, 2000, 2024), (3, "Other", 7, 2000, 2024)],
                                   "team_id bigint, team_name string, league_id bigint, first_d1_season int, "

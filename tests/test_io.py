@@ -8,8 +8,10 @@ import tempfile
 import pytest
 
 from courtside.plans import staged
-from courtside.sources.csv_folder import ingest_raw_folder, read_csv_table
+from courtside.schemas import SCHEMAS
+from courtside.sources.csv_folder import has_line_breaks, ingest_raw_folder, read_csv_table, write_csv
 from courtside.sources.stage import read_stage, write_stage
+from courtside.sources.tables import Catalog, table_path
 
 
 def _write(path, text):
@@ -58,3 +60,45 @@ def test_checked_export(spark):
         with pytest.raises(staged.SubmissionCheckFailed):
             staged.write_checked_csv(bad, report, target)
         assert not os.path.exists(target)
+
+
+def test_quoted_line_breaks_stay_in_their_cell(spark):
+    rows = [(1, 'two\nlines and a "quote"', 7, 2001, 2024), (2, "plain", 7, 2001, 2024)]
+    raw = tempfile.mkdtemp(prefix="raw-break-")
+    write_csv(spark.createDataFrame(rows, SCHEMAS["teams"]).coalesce(1), os.path.join(raw, "teams.csv"))
+    write_csv(spark.createDataFrame(rows[1:], SCHEMAS["teams"]), os.path.join(raw, "extra.csv"))
+    assert has_line_breaks(spark, os.path.join(raw, "teams.csv")) and not has_line_breaks(spark, os.path.join(raw, "extra.csv"))
+    stage = tempfile.mkdtemp(prefix="stage-break-")
+    assert {(r.table_name, r.row_count) for r in ingest_raw_folder(spark, raw, stage).collect()} == {("teams", 2), ("extra", 1)}
+    assert sorted(map(tuple, read_stage(spark, os.path.join(stage, "teams")).collect())) == rows
+
+
+def test_matrices_hold_only_the_seasons_of_their_input(spark, sf0001):
+    """A second run on fewer seasons returns those alone; the stage keeps the others."""
+    folder, stage = tempfile.mkdtemp(prefix="fewer-"), tempfile.mkdtemp(prefix="matrices-")
+    cat = Catalog(spark, sf0001)
+    for name in ("regular_games", "tourney_games", "seeds", "submission_template"):
+        table = cat[name].where("season >= 2015") if "season" in cat[name].columns else cat[name]
+        table.write.parquet(table_path(folder, name))
+    everything = staged.build_feature_matrices(spark, sf0001, stage).count()
+    fewer = staged.build_feature_matrices(spark, folder, stage)
+    assert fewer.count() == Catalog(spark, folder).tourney_games.count() < everything
+    assert read_stage(spark, os.path.join(stage, "training_matrix")).count() == everything
+
+
+def test_entries_are_exported_only_if_they_pass(spark):
+    """One entry covers its league's template, the other lacks a pair."""
+    folder = tempfile.mkdtemp(prefix="entries-")
+    pairs = ["2024_1_2", "2024_1_3", "2024_2_3"]
+    tables = {"teams": [(n, f"Team {n}", 7, 2001, 2024) for n in (1, 2, 3)], "submission_template": [(p, 0.5) for p in pairs],
+              "backtest_template": [], "entries": [(10, p, 0.25) for p in pairs] + [(11, p, 0.75) for p in pairs[:2]]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(table_path(folder, name))
+    good, bad = (os.path.join(folder, "out", n) for n in ("good", "bad"))
+    assert tuple(staged.export_submission_csv(spark, folder, out=good).first()) == (10, 7, True, 3)
+    back = spark.read.option("header", True).schema("ID string, Pred double").csv(good)
+    assert back.columns == ["ID", "Pred"] and sorted(map(tuple, back.collect())) == [(p, 0.25) for p in pairs]
+    assert tuple(staged.export_submission_csv(spark, folder, 11, 7, bad).first()) == (11, 7, False, 0)
+    with pytest.raises(staged.SubmissionCheckFailed) as failed:
+        staged.export_submission_csv(spark, folder, 11, 7, bad, strict=True)
+    assert failed.value.report["n_missing"] == 1 and not os.path.exists(bad)

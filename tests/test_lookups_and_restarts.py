@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+from collections import Counter
 
 from courtside.operators import bracket as bk
 from courtside.operators import model as md
+from courtside.plans import brackets as pb
 from courtside.plans import model as pm
+from courtside.plans import predictions as pp
 from courtside.plans import staged
 from courtside.sources.csv_folder import read_csv_table, write_csv
+from courtside.sources.tables import Catalog
 
 
 def test_csv_keeps_quotes_commas_and_outer_spaces(spark):
@@ -57,3 +62,38 @@ def test_out_of_fold_and_holdout_losses(spark, sf0001):
     rows = {r.split: r for r in md.first_forest_losses(split, features, md.default_params(len(features), 10), folds=2).collect()}
     assert set(rows) == {"train", "test"} and all(0 < r.log_loss < 2 for r in rows.values())
     assert rows["train"].n == split.where("split = 'train'").count()
+
+
+def test_slot_jobs_read_the_labelled_bracket(spark, sf0001):
+    labelled = pb.label_bracket(spark, sf0001).collect()
+    keys = lambda r: (r.entry_id, r.league_id, r.season)
+    winners = {(*keys(r), r.slot): r.winner_name for r in labelled}
+    seeded = {(*keys(r), r.seed): r.team_name for r in labelled}
+    plain = lambda name: name and re.sub("[ &]", "", name.replace("'", "", 1))
+    answers = pb.batch_slot_lookup(spark, sf0001).collect()
+    assert len(answers) == 31 * 4 * len({keys(r) for r in labelled})
+    for r in answers:
+        found = seeded.get((*keys(r), r.region + r.request)) if r.request[0] != "R" else winners.get((*keys(r), r.request.replace("_", r.region)))
+        assert (r.raw_name, r.label) == (found, plain(found))
+    first = min(map(keys, labelled))
+    for arguments, name in (({}, winners[*first, "R1W2"]), ({"region": "X", "seed": "03"}, seeded[*first, "X03"])):
+        assert [tuple(r) for r in pb.slot_lookup(spark, sf0001, *first, **arguments).collect()] == [(name, plain(name))]
+    assert pb.slot_lookup(spark, sf0001).first().raw_name == winners[*first, "R1W2"]
+
+
+def test_matchup_jobs_answer_by_both_names(spark, sf0001):
+    picks = pp.pick_winners(spark, sf0001).collect()
+    entry = min(r.entry_id for r in picks)
+    some = next(r for r in picks if r.entry_id == entry and r.team_name_lower and r.team_name_higher)
+    names = {some.team_name_lower, some.team_name_higher}
+    want = {r.id for r in picks if r.entry_id == entry and r.team_name_lower in names and r.team_name_higher in names}
+    for a, b in (sorted(names), sorted(names, reverse=True)):
+        assert {r.id for r in pp.matchup_lookup(spark, sf0001, entry, a, b).collect()} == want
+    assert pp.matchup_lookup(spark, sf0001).count() >= 1
+    answers = pp.batch_matchup_lookup(spark, sf0001).collect()
+    by_names = Counter((r.season, frozenset((r.team_name_lower, r.team_name_higher))) for r in picks if r.team_name_lower != r.team_name_higher)
+    asked = {r.request_id for r in answers}
+    assert len(asked) == Catalog(spark, sf0001).tourney_games.select("season", "w_team_id", "l_team_id").distinct().count()
+    for request, n in Counter(r.request_id for r in answers if r.entry_id is not None).items():
+        one = next(r for r in answers if r.request_id == request)
+        assert n >= by_names[int(request.split("_")[0]), frozenset((one.team_a, one.team_b))]

@@ -47,3 +47,17 @@ def test_entry_check_stream_equals_batch(spark, odd):
                                 tempfile.mkdtemp(prefix="stream-work-"))
     want = ck.check_submission(cat.entries, templates, cat.teams)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_a_stream_without_files_has_an_empty_result(spark, odd):
+    from courtside.operators import checks as ck
+    cat = Catalog(spark, odd)
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    templates = [cat.backtest_template, cat.submission_template]
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    got = live.live_entry_check(spark, src, templates, cat.teams, work)
+    want = ck.check_submission(cat.entries, templates, cat.teams)
+    assert got.columns == want.columns and not got.count()
+    cat.entries.write.mode("append").parquet(src)
+    later = live.live_entry_check(spark, src, templates, cat.teams, work)
+    assert Counter(map(tuple, later.collect())) == Counter(map(tuple, want.collect()))
