@@ -1,4 +1,4 @@
-"""Distributed 1-based positions in a total order, without gathering rows into one task."""
+"""Distributed positions and running totals in a total order, without gathering rows into one task."""
 
 from __future__ import annotations
 
@@ -37,3 +37,19 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
         ranged.join(F.broadcast(offsets), _PID)
         .select(*[F.col(c) for c in df.columns], position.alias(name))
     )
+
+
+def running_totals(df: DataFrame, group: str, order: str, columns: list[str]) -> DataFrame:
+    """Add `<column>_total`, each group's sum of a column up to and including the row, by `order`.
+
+    Rows must differ in group and order. They are range-partitioned; a row's total is the running sum
+    inside its partition plus the sums of the group's earlier partitions, of which there is one small
+    row for each partition and group.
+    """
+    ranged = df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), group, order).withColumn(_PID, F.spark_partition_id())
+    inside = Window.partitionBy(_PID, group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = cut_lineage(ranged.select("*", *(F.sum(c).over(inside).alias(f"{c}_total") for c in columns)))
+    before = Window.partitionBy(group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    sums = local.groupBy(_PID, group).agg(*(F.sum(c).alias(c) for c in columns))
+    offsets = sums.select(_PID, group, *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}_before") for c in columns))
+    return local.join(offsets, [_PID, group]).select(*df.columns, *((F.col(f"{c}_total") + F.col(f"_{c}_before")).alias(f"{c}_total") for c in columns))

@@ -254,7 +254,7 @@ def scoring_matrix_sql(parsed_template_sql: str) -> str:
     """Reference SQL for the scoring matrix of a parsed template."""
     return _matrix_sql(parsed_template_sql, ["id", "pred", "season", "lower_id", "higher_id"], _STATS)
 
-_SUFFIXED = ([f"{c}_lower" for c in _feature_names(_STATS)] + [f"{c}_higher" for c in _feature_names(_STATS)]
+MATRIX_FEATURES = ([f"{c}_lower" for c in _feature_names(_STATS)] + [f"{c}_higher" for c in _feature_names(_STATS)]
              + ["seed_num_lower", "seed_num_higher"])
-TRAINING_MATRIX_COLUMNS = ["season", "day_num", "num_ot", "spread", "lower_id", "higher_id", "lower_id_won"] + _SUFFIXED
-SCORING_MATRIX_COLUMNS = ["id", "pred", "season", "lower_id", "higher_id"] + _SUFFIXED
+TRAINING_MATRIX_COLUMNS = ["season", "day_num", "num_ot", "spread", "lower_id", "higher_id", "lower_id_won"] + MATRIX_FEATURES
+SCORING_MATRIX_COLUMNS = ["id", "pred", "season", "lower_id", "higher_id"] + MATRIX_FEATURES

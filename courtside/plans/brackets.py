@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import bracket as bk
 from courtside.operators import odds as od
+from courtside.operators import pools as po
 from courtside.operators import winners as wn
 from courtside.sources.tables import Catalog
 
@@ -111,6 +112,11 @@ def best_pool_bracket(spark: SparkSession, folder: str) -> DataFrame:
     return od.best_pool_bracket(advancement_odds(spark, folder), bk.prepare_slots(cat.slots, cat.seeds))
 
 
+def pool_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry's points, best possible total and rank in its pool after each round."""
+    return po.pool_standings(resolve_bracket(spark, folder), actual_bracket(spark, folder))
+
+
 def seed_line_win_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often the better seed line wins, per pair of seed lines, over all played tournament games."""
     cat = Catalog(spark, folder)
