@@ -30,6 +30,7 @@ KINDS = ("assign", "access", "hex", "format")
 
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX, MIN_RUN = 6, 20, 24, 16
 EXAMPLES_PER_KIND = 2000
+MAX_EXAMPLE = 256
 MIN_LOG_ODDS = 12.0
 MASK = "[SECRET]"
 
@@ -123,12 +124,13 @@ def sample_values(found: DataFrame, per_kind: int) -> DataFrame:
 def learn_formats(docs: DataFrame, per_kind: int = EXAMPLES_PER_KIND) -> SecretFormats:
     """Learn formats from the credentials that known patterns find in `docs`.
 
-    Up to `per_kind` different strings of each kind are used. Ordinary words are learned in capitals
-    as well.
+    Up to `per_kind` different strings of each kind are used, none longer than `MAX_EXAMPLE` characters,
+    so that embedded data can't make the automata large; longer ones are scored like all others. Ordinary
+    words are learned in capitals as well.
     """
     examples_in = F.arrow_udf(_examples, "array<struct<kind: int, value: string>>")
     examples = defaultdict(list)
-    for row in sorted(sample_values(docs.select(F.inline(examples_in("text"))), per_kind).collect()):
+    for row in sorted(sample_values(docs.select(F.inline(examples_in("text"))).where(F.length("value") <= MAX_EXAMPLE), per_kind).collect()):
         examples[row["kind"]].append(row["value"].translate(_CLASSES))
     ordinary = FormatAutomaton([*examples[3], *map(str.upper, examples[3])], _CLASS_COUNT)
     return SecretFormats([FormatAutomaton(examples[k], _CLASS_COUNT) for k in range(3) if examples[k]], ordinary)

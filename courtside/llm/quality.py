@@ -121,6 +121,11 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.logits(rows) / self.temperature, -500, 500)))
 
 
+def undecided_network(width: int) -> Network:
+    """A network that gives every row a probability of one half."""
+    return Network([np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.zeros(1)], np.zeros(width), np.ones(width))
+
+
 def fit_network(rows: np.ndarray, labels: np.ndarray, hidden: int = 24, epochs: int = 40, seed: int = 7) -> Network:
     """Fit by Adam on nine tenths of the rows, then choose the temperature by log loss on the rest.
 
@@ -179,8 +184,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
 
     At most `max_rows` labelled documents are used, those whose doc_id hashes lowest; word vectors
     come from the same texts. A document labelled more than once counts with its mean label, and
-    rows that repeat a doc_id count once. Rows without a doc_id or label are passed over. It is an
-    error if no labelled document is left.
+    rows that repeat a doc_id count once. Rows without a doc_id or label are passed over. If no labelled
+    document is left, every text scores one half, which keeps it.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & (fold_of(F.col("doc_id"), FOLDS) != 0))
     known = known.groupBy("doc_id").agg(F.avg("quality").alias("y")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -199,7 +204,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
 
     rows = sample.select(pooled("text").alias("x"), "y").toArrow()
     if not rows.num_rows:
-        raise ValueError("there is no labelled document to learn from")
+        return QualityModel(vectors, undecided_network(2 * DIMENSIONS))
     x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float32).reshape(rows.num_rows, -1)
     order = np.lexsort([*x.T[:4], rows["y"].to_numpy()])
     return QualityModel(vectors, fit_network(x[order].astype(np.float64), rows["y"].to_numpy()[order]))
