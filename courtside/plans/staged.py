@@ -12,12 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.operators import blends as bs
 from courtside.operators import bracket as bk
 from courtside.operators import checks as ck
+from courtside.operators import evaluation as ev
 from courtside.operators import features as ft
 from courtside.operators import feed as fd
+from courtside.operators import form as fm
 from courtside.operators import model as md
 from courtside.operators import pairs as pr
+from courtside.operators import pregame as pg
 from courtside.operators import profile as pf
 from courtside.operators import winners as wn
 from courtside.plans.model import CUTOFF, TREES
@@ -180,6 +184,39 @@ def export_submission_csv(spark: SparkSession, folder: str, entry_id: int | None
                                  "entry_id bigint, league_id bigint, passed boolean, n_written bigint")
 
 
+def blended_submission(spark: SparkSession, folder: str, stage: str | None = None) -> DataFrame:
+    """One submission blended from each league's entries, by weights that fit its past tournaments best.
+
+    The weights, the submission and its check are stored; the `ID,Pred` CSV is written only if the check
+    passes.
+    """
+    cat, stage = Catalog(spark, folder), stage or stage_root(spark, folder, "blend")
+    picks = cut_lineage(wn.pick_winners(cat.entries, cat.teams))
+    write_stage(bs.blend_weights(picks, cat.teams, cat.tourney_games), f"{stage}/weights")
+    blend = bs.blended_submission(cat.submission_template, picks, cat.teams, read_stage(spark, f"{stage}/weights"))
+    write_stage(blend, f"{stage}/submission")
+    stored = read_stage(spark, f"{stage}/submission", blend.columns)
+    report = submission_report(stored.select("id", "pred"), cat.submission_template)
+    write_stage(spark.createDataFrame([report]), f"{stage}/check")
+    if report["passed"]:
+        write_checked_csv(stored, report, f"{stage}/submission_csv")
+    return stored
+
+
+def pregame_forecast(spark: SparkSession, folder: str, cutoff: int = CUTOFF, stage: str | None = None) -> DataFrame:
+    """The chance that the lower id wins every regular game after the cutoff season, from form and venue alone.
+
+    The forecasts are stored, and beside them their log loss with its gain over a coin flip.
+    """
+    cat, stage = Catalog(spark, folder), stage or stage_root(spark, folder, "pregame")
+    games = cut_lineage(fm.form_before_game(fm.good_games(cat.regular_games, cat.teams)))
+    forecast = pg.pregame_forecast(games, cutoff)
+    write_stage(forecast, f"{stage}/forecast")
+    stored = read_stage(spark, f"{stage}/forecast", forecast.columns)
+    write_stage(ev.log_loss(stored, "pred", md.LABEL).withColumn("perc_gain", ev.perc_gain("log_loss")), f"{stage}/report")
+    return stored
+
+
 def resolve_brackets_from(spark: SparkSession, predictions: DataFrame, cat, stage: str,
                           season: int | None = None) -> DataFrame:
     """Resolve, label and store every bracket the predictions cover, with seeds order and entrants."""
