@@ -8,7 +8,8 @@ fingerprints within the allowed distance is found:
   two blocks equal in any wanted pair; fingerprints are joined on each choice of two equal blocks.
 - A table of Hamming distances to fixed reference fingerprints travels with them. A pair whose
   distances to one reference differ by more than the allowed bits cannot be close (triangle
-  inequality) and is discarded; the survivors' own distance is then checked.
+  inequality). The distance to the first reference, in bands, is part of the join key, so such pairs
+  mostly never meet; the other references discard more, and the survivors' own distance is checked.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from courtside.session import cut_lineage
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
+BAND_BITS = 2
 PIVOTS = [int(x) for x in mix(np.arange(1, 17, dtype=np.uint64)).view(np.int64)]
 
 
@@ -75,19 +77,25 @@ def _within(left: Column, right: Column, bits: int) -> Column:
 def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Rows (a, b), a < b, of distinct fingerprints `fp` that differ in `max_bits` bits at most.
 
-    A pair can come back more than once, from several equal blocks.
+    A pair can come back more than once, from several equal blocks. Of the two, the one nearer to the
+    first reference looks for the other in every band that it can lie in, 2 ** `BAND_BITS` distances wide.
     """
     cuts = [64 * i // (max_bits + 2) for i in range(max_bits + 3)]
     blocks = [F.shiftrightunsigned("fp", lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)) for lo, hi in zip(cuts, cuts[1:])]
     width = max(hi - lo for lo, hi in zip(cuts, cuts[1:]))
     keys = F.array(*(F.struct(F.lit(n).alias("n"), F.shiftleft(x, width).bitwiseOR(y).alias("key"))
                      for n, (x, y) in enumerate(combinations(blocks, 2))))
-    table = prints.select("fp", *(d.alias(f"d{i}") for i, d in enumerate(_distance_table(F.col("fp")))), F.inline(keys))
-    x, y = table.alias("x"), table.alias("y")
+    first = F.bit_count(F.col("fp").bitwiseXOR(F.lit(PIVOTS[0])))
+    table = prints.select("fp", first.alias("first"), *(d.alias(f"d{i}") for i, d in enumerate(_distance_table(F.col("fp")))))
+    band = lambda distance: F.shiftright(distance, BAND_BITS)
+    reached = F.explode(F.sequence(band(F.col("first")), band(F.col("first") + max_bits)))
+    x = table.select("*", reached.alias("band")).select("*", F.inline(keys)).alias("x")
+    y = table.select("*", band(F.col("first")).alias("band"), F.inline(keys)).alias("y")
     near = [_within(F.col(f"x.d{i}"), F.col(f"y.d{i}"), max_bits) for i in range(len(PIVOTS) // 8)]
-    same = [F.col("x.n") == F.col("y.n"), F.col("x.key") == F.col("y.key"), F.col("x.fp") < F.col("y.fp")]
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("n", "key", "band")]
+    once = F.struct("x.first", "x.fp") < F.struct("y.first", "y.fp")
     close = F.bit_count(F.col("x.fp").bitwiseXOR(F.col("y.fp"))) <= max_bits
-    return x.join(y, reduce(and_, [*same, *near, close])).select(F.col("x.fp").alias("a"), F.col("y.fp").alias("b"))
+    return x.join(y, reduce(and_, [*same, once, *near, close])).select(F.least("x.fp", "y.fp").alias("a"), F.greatest("x.fp", "y.fp").alias("b"))
 
 
 def _with_components(prints: DataFrame, keeper: Column, max_bits: int) -> DataFrame:

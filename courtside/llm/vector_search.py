@@ -2,9 +2,9 @@
 
 Vectors get one more component that brings all to the same length; the highest inner product is
 then the least distance. Each vector is keyed by its nearest pivot and its distance to that, and the
-index is sorted by this key, so runs of neighbouring rows are rings around a pivot. A query visits
-the rings nearest to its own distance first, and stops once the triangle inequality rules out that
-any further ring holds a better vector.
+index is sorted by this key, so runs of neighbouring rows are rings around a pivot. A query is sent
+only to the parts of the index that may hold a good enough vector by the triangle inequality. There it
+visits the rings nearest to its own distance first, and stops once no further ring can hold a better one.
 """
 
 from __future__ import annotations
@@ -20,10 +20,13 @@ from courtside.session import cut_lineage
 
 SCALE = 1024
 TOP = 10
+NO_SCORE = np.iinfo(np.int64).min
 PIVOTS = 64
 SAMPLE_ROWS = 4096
+BANDS = 4
 RING_ROWS = 256
-QUERY_BLOCK = 4096
+PART_ROWS = 65536
+QUERY_BLOCK = 16384
 
 
 def _as_matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
@@ -60,25 +63,38 @@ def lengthened(vectors: np.ndarray, square: float) -> np.ndarray:
     return np.hstack([vectors, np.sqrt(np.maximum(square - (vectors ** 2).sum(1), 0))[:, None]])
 
 
-def search_rings(ids: np.ndarray, vectors: np.ndarray, pivot_of: np.ndarray, distances: np.ndarray, queries: dict, top: int) -> Iterator[tuple]:
-    """(query number, vector ids, scores) of the best `top` of one sorted run of the index.
+def band_borders(distances: np.ndarray) -> np.ndarray:
+    """Per pivot, the distances that part the sample rows nearest to it into `BANDS` equal shares."""
+    nearest, shares = distances.argmin(1), np.arange(1, BANDS) / BANDS
+    own = [distances[nearest == p, p] for p in range(distances.shape[1])]
+    return np.array([np.quantile(d, shares) if len(d) else np.zeros(BANDS - 1) for d in own]).reshape(-1, BANDS - 1)
 
-    `queries` has the ids, the vectors, their distances to all pivots, the greatest score that
+
+def score_bound(ceiling: np.ndarray, own: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """The highest score possible in a ring from `near` to `far` around a pivot, for a query `own` away from that pivot.
+
+    A vector is at least as far from the query as their distances to the pivot differ. A little is added for rounding.
+    """
+    return ceiling * (1 + 1e-7) + 1 - np.maximum(np.maximum(near - own, own - far), 0) ** 2 / 2
+
+
+def search_rings(ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray, queries: dict, top: int) -> Iterator[tuple]:
+    """(query number, vector ids, scores) of the best `top` of vectors sorted by their distance to one pivot.
+
+    `queries` has the ids, the vectors, their distances to the pivot, the greatest score that
     distance 0 would mean, and for each the score that is known to be reached `top` times.
     """
-    cuts = np.union1d(np.arange(0, len(ids), RING_ROWS), np.flatnonzero(np.diff(pivot_of)) + 1)
+    cuts = np.arange(0, len(ids), RING_ROWS)
     ends = np.append(cuts[1:], len(ids))
     near, far = distances[cuts], distances[ends - 1]
-    own = queries["distances"][:, pivot_of[cuts]]
-    gap = np.maximum(np.maximum(near - own, own - far), 0)
-    ceiling = queries["ceiling"][:, None] - gap ** 2 / 2
+    ceiling = score_bound(queries["ceiling"][:, None], queries["distances"][:, None], near, far)
     order = np.argsort(-ceiling, axis=1)
-    best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(own)
+    best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(ceiling)
     floor = queries["floor"].astype(np.float64)
-    active = np.arange(len(own))
+    active = np.arange(len(ceiling))
     for step in range(len(cuts)):
         ring = order[active, step]
-        active, ring = active[(go := ceiling[active, ring] * (1 + 1e-9) + 1 >= floor[active])], ring[go]
+        active, ring = active[(go := ceiling[active, ring] >= floor[active])], ring[go]
         if not len(active):
             break
         for r in np.unique(ring):
@@ -111,64 +127,70 @@ def top_products(vectors: DataFrame, is_query: Column, top: int = TOP, scale: in
     Reads `vec_id` and `embedding`; returns query_id, rank (from 1), vec_id and score. Components are
     turned into whole numbers first, so scores are exact, and equal scores go to the smaller vec_id.
     Rows without an id or with an unusable vector take no part, repeated rows count once, and
-    shorter vectors are filled up with zeros. Pivots come from `SAMPLE_ROWS` rows; all rows are
-    indexed. Queries are searched in blocks of `QUERY_BLOCK`.
+    shorter vectors are filled up with zeros.
+
+    Pivots and the borders of `BANDS` distance bands around each come from `SAMPLE_ROWS` rows; all rows
+    are indexed. A band is cut into parts of about `PART_ROWS` rows and the queries into blocks of about
+    `QUERY_BLOCK`; a task compares one part with those of one block that its band may serve.
     """
-    spark = vectors.sparkSession
     usable = vectors.select("vec_id", is_query.alias("asks"), whole_numbers(vectors["embedding"], scale).alias("v")).where("vec_id is not null and v is not null")
     usable = usable.dropDuplicates(["vec_id", "v"])
     total = F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
-    size = usable.agg(F.max(F.size("v")).alias("width"), F.max(total).alias("square")).first()
-    width, square = max(size["width"] or 0, 1), float(size["square"] or 0)
+    size = usable.agg(F.max(F.size("v")).alias("width"), F.max(total).alias("square"), F.count_if("asks").alias("queries")).first()
+    width, square, blocks = max(size["width"] or 0, 1), float(size["square"] or 0), size["queries"] // QUERY_BLOCK + 1
     usable = usable.withColumn("v", F.concat("v", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("v"))))
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vec_id", "v").toArrow()
     sample_ids, sample_vectors = sample["vec_id"].to_numpy(), _as_matrix(sample["v"], width)
-    pivots = choose_pivots(lengthened(sample_vectors, square), PIVOTS) if len(sample_ids) else np.zeros((1, width + 1))
+    long_sample = lengthened(sample_vectors, square)
+    pivots = choose_pivots(long_sample, PIVOTS) if len(sample_ids) else np.zeros((1, width + 1))
+    borders = band_borders(pivot_distances(long_sample, pivots))
 
-    @F.arrow_udf("struct<pivot: int, distance: double>")
+    @F.arrow_udf("struct<pivot: int, band: int, distance: double>")
     def key(v: pa.Array) -> pa.Array:
         found = pivot_distances(lengthened(_as_matrix(v, width), square), pivots)
         nearest = found.argmin(1)
-        return pa.StructArray.from_arrays([pa.array(nearest, pa.int32()), pa.array(found[np.arange(len(found)), nearest])], ["pivot", "distance"])
-
-    keyed = usable.select("vec_id", "asks", "v", key("v").alias("key")).select("vec_id", "asks", "v", "key.*")
-    index = cut_lineage(keyed.repartitionByRange("pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance", "vec_id"))
-
-    def search(block: pa.Table) -> DataFrame:
-        ids, asked = block["vec_id"].to_numpy(), _as_matrix(block["v"], width)
-        known = np.where(ids[:, None] == sample_ids[None, :], np.iinfo(np.int64).min, inner_products(asked, sample_vectors))
-        floor = np.sort(known, axis=1)[:, -top] if known.shape[1] > top else np.full(len(ids), np.iinfo(np.int64).min)
+        distance = found[np.arange(len(found)), nearest]
+        band = (borders[nearest] < distance[:, None]).sum(1)
+        return pa.StructArray.from_arrays([pa.array(nearest, pa.int32()), pa.array(band, pa.int32()), pa.array(distance)], ["pivot", "band", "distance"])
+
+    keyed = cut_lineage(usable.select("vec_id", "asks", "v", key("v").alias("key")).select("vec_id", "asks", "v", "key.*"))
+    parts = F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int")
+    bands = cut_lineage(keyed.groupBy("pivot", "band").agg(parts.alias("parts"), F.min("distance").alias("near"), F.max("distance").alias("far")))
+    known_bands = {name: column.to_numpy() for name, column in zip(bands.columns, bands.toArrow().columns)}
+
+    @F.arrow_udf("struct<ceiling: double, floor: long, visits: array<struct<pivot: int, band: int, parts: int, own: double>>>")
+    def plan(vec_id: pa.Array, v: pa.Array) -> pa.Array:
+        ids, asked = vec_id.to_numpy(), _as_matrix(v, width)
+        known = np.where(ids[:, None] == sample_ids[None, :], NO_SCORE, inner_products(asked, sample_vectors))
+        floor = np.sort(known, axis=1)[:, -top] if known.shape[1] > top else np.full(len(ids), NO_SCORE)
         plain = np.hstack([asked.astype(np.float64), np.zeros((len(ids), 1))])
-        sent = spark.sparkContext.broadcast({
-            "ids": ids, "vectors": asked, "distances": pivot_distances(plain, pivots), "ceiling": ((plain ** 2).sum(1) + square) / 2, "floor": floor})
-
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    columns = [batch.column(n).to_numpy() for n in (0, 2, 3)]
-                    best = list(search_rings(columns[0], _as_matrix(batch.column(1), width), *columns[1:], sent.value, top))
-                    if best:
-                        asked_by, found, points = zip(*best)
-                        query_ids = np.repeat(sent.value["ids"][list(asked_by)], [len(f) for f in found])
-                        yield pa.RecordBatch.from_pydict({"query_id": query_ids, "vec_id": np.concatenate(found), "score": np.concatenate(points)})
-
-        return index.select("vec_id", "v", "pivot", "distance").mapInArrow(visit, "query_id long, vec_id long, score long")
-
+        ceiling = ((plain ** 2).sum(1) + square) / 2
+        own = pivot_distances(plain, pivots)[:, known_bands["pivot"]]
+        query, band = np.nonzero(score_bound(ceiling[:, None], own, known_bands["near"], known_bands["far"]) >= floor[:, None])
+        visits = pa.StructArray.from_arrays([*(pa.array(known_bands[c][band], pa.int32()) for c in ("pivot", "band", "parts")), pa.array(own[query, band])],
+                                            ["pivot", "band", "parts", "own"])
+        starts = np.searchsorted(query, np.arange(len(ids) + 1)).astype(np.int32)
+        return pa.StructArray.from_arrays([pa.array(ceiling), pa.array(floor), pa.ListArray.from_arrays(pa.array(starts), visits)], ["ceiling", "floor", "visits"])
+
+    def search(queries: pa.Table, part: pa.Table) -> pa.Table:
+        found = []
+        if len(queries) and len(part):
+            part, query_ids = part.sort_by("distance"), queries["vec_id"].to_numpy()
+            asked = {"ids": query_ids, "vectors": _as_matrix(queries["v"], width), "distances": queries["own"].to_numpy(),
+                     "ceiling": queries["ceiling"].to_numpy(), "floor": queries["floor"].to_numpy()}
+            best = search_rings(part["member_id"].to_numpy(), _as_matrix(part["member"], width), part["distance"].to_numpy(), asked, top)
+            found = [(np.full(len(ids), query_ids[n]), ids, scores) for n, ids, scores in best]
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
+
+    place = ["pivot", "band", "part", "block"]
+    part_of = F.pmod(F.xxhash64("vec_id", "v"), "parts").cast("int")
+    index = keyed.drop("asks").join(F.broadcast(bands), ["pivot", "band"]).select(
+        F.col("vec_id").alias("member_id"), F.col("v").alias("member"), "distance", "pivot", "band", part_of.alias("part"))
+    index = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = keyed.where("asks").select("vec_id", "v", F.pmod(F.xxhash64("v", "vec_id"), F.lit(blocks)).cast("int").alias("block"), plan("vec_id", "v").alias("plan"))
+    asked = asked.select("vec_id", "v", "block", "plan.ceiling", "plan.floor", F.inline("plan.visits"))
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    found = asked.groupBy(*place).cogroup(index.groupBy(*place)).applyInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = lambda found: found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
-    results = None
-    for block in _query_blocks(index.where("asks").select("vec_id", "v")):
-        found = cut_lineage(ranked(search(block)))
-        results = found if results is None else results.unionByName(found)
-    return results if results is not None else spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-
-
-def _query_blocks(queries: DataFrame) -> Iterator[pa.Table]:
-    rows = []
-    for row in queries.toLocalIterator():
-        rows.append((row["vec_id"], row["v"]))
-        if len(rows) == QUERY_BLOCK:
-            yield pa.table({"vec_id": [r[0] for r in rows], "v": [r[1] for r in rows]})
-            rows = []
-    if rows:
-        yield pa.table({"vec_id": [r[0] for r in rows], "v": [r[1] for r in rows]})
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")

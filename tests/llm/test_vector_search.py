@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from courtside.llm import vector_search
 
 
-def test_search_equals_brute_force(spark):
+@pytest.mark.parametrize("part_rows, query_block", [(vector_search.PART_ROWS, vector_search.QUERY_BLOCK), (7, 3)])
+def test_search_equals_brute_force(spark, monkeypatch, part_rows, query_block):
+    monkeypatch.setattr(vector_search, "PART_ROWS", part_rows)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", query_block)
+    monkeypatch.setattr(vector_search, "PIVOTS", 5)
     rng = np.random.default_rng(3)
     rows = [(n, [float(x) for x in rng.normal(size=8)]) for n in range(900)]
     rows += [(n, rows[0][1]) for n in range(900, 1000)]
