@@ -84,12 +84,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the same run has written."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def source_tag(spark: SparkSession, folder: str) -> str:
     """A short key of a folder's files: their names, sizes and times. It changes when any of them does."""
     jvm = spark.sparkContext._jvm

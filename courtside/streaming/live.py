@@ -1,21 +1,22 @@
 """Streaming jobs that keep records, team statistics and entry checks current as files arrive.
 
 Each job reads a folder of Parquet files as a stream, keeps its aggregate in Structured
-Streaming state, and after every micro-batch writes the current aggregate as a new version of the
-result table. The checkpoint folder records which files were read and the state, so a restart
-neither loses a file nor counts one twice.
+Streaming state, and after every micro-batch writes the groups that the batch changed. The result
+takes each group from the newest batch that has it. The checkpoint folder records which files were
+read and the state, so a restart neither loses a file nor counts one twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courtside.operators import checks as ck
 from courtside.operators import features as ft
 from courtside.operators import records as rc
 from courtside.schemas import SCHEMAS
-from courtside.session import list_names, path_exists, remove_folder
-from courtside.sources.stage import read_stage
+from courtside.session import path_exists
 
 FILES_PER_BATCH = 1000
 
@@ -25,56 +26,47 @@ def _source(spark: SparkSession, folder: str, table: str, files_per_batch: int)
             .parquet(folder))
 
 
-def _keep_current(agg: DataFrame, work: str, finish=None) -> DataFrame:
-    """Run `agg` in complete mode until the files present are read; returns the current result.
+def _keep_current(agg: DataFrame, keys: list[str], work: str) -> DataFrame:
+    """Run `agg`, one row per `keys`, until the files present are read; returns its current rows.
 
-    Each batch writes a new version of the result, and readers take the newest finished one, so there
-    is always a whole table to read. Of the versions written in this run, the last two are kept. While
-    no file has arrived yet, the result is empty.
+    What a batch writes is in proportion to what arrived. It goes to a folder named for the batch, so a
+    batch that is repeated after a failure replaces what it wrote before. While no file has arrived yet,
+    the result is empty.
     """
-    spark, written = agg.sparkSession, []
-    schema = (finish(agg) if finish else agg).schema
+    spark, changes = agg.sparkSession, f"{work}/changes"
 
     def write(batch: DataFrame, epoch: int) -> None:
-        path = f"{work}/result/{epoch}"
-        (finish(batch) if finish else batch).write.mode("overwrite").parquet(path)
-        written.append(path)
-        if len(written) > 2:
-            remove_folder(spark, written.pop(0))
+        batch.write.mode("overwrite").parquet(f"{changes}/batch={epoch}")
 
-    query = (agg.writeStream.outputMode("complete").foreachBatch(write)
+    query = (agg.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    if not path_exists(spark, f"{work}/result"):
-        return spark.createDataFrame([], schema)
-    return current_result(spark, work)
-
-
-def current_result(spark: SparkSession, work: str) -> DataFrame:
-    """The newest finished version of a stream's result."""
-    versions = sorted((int(n) for n in list_names(spark, f"{work}/result") if n.isdigit()), reverse=True)
-    return read_stage(spark, next(p for v in versions if path_exists(spark, f"{(p := f'{work}/result/{v}')}/_SUCCESS")))
+    if not path_exists(spark, changes):
+        return spark.createDataFrame([], agg.schema)
+    written = spark.read.schema(StructType([*agg.schema, *StructType().add("batch", "long")])).parquet(changes)
+    newest = written.groupBy(*keys).agg(F.max_by(F.struct(*agg.columns), "batch").alias("row"))
+    return newest.select("row.*")
 
 
 def live_season_records(spark: SparkSession, source: str, work: str,
                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Season records kept current while game files arrive; returns the result table."""
-    return _keep_current(rc.season_records(_source(spark, source, "regular_games", files_per_batch)), work)
+    return _keep_current(rc.season_records(_source(spark, source, "regular_games", files_per_batch)), ["season", "team_id"], work)
 
 
 def live_team_stats(spark: SparkSession, source: str, work: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Season totals, shooting rates and records per team kept current while game files arrive."""
-    return _keep_current(ft.season_stats(_source(spark, source, "regular_games", files_per_batch)), work)
+    return _keep_current(ft.season_stats(_source(spark, source, "regular_games", files_per_batch)), ["season", "team_id"], work)
 
 
 def live_entry_check(spark: SparkSession, source: str, templates: list[DataFrame], teams: DataFrame, work: str,
                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Entry checks kept current while entry files arrive; templates and teams are static.
 
-    The per-id counts are the streaming state; each batch turns the current counts into the
-    check rows per entry and league.
+    The counts per entry and id are the streaming state; the check rows per entry and league come from
+    the current counts.
     """
     expected = ck.template_leagues(templates, teams)
     n_expected = ck.expected_counts(expected)
     per_id = ck.entry_id_counts(_source(spark, source, "entries", files_per_batch), expected, teams)
-    return _keep_current(per_id, work, finish=lambda batch: ck.submission_rows(batch, n_expected))
+    return ck.submission_rows(_keep_current(per_id, ["entry_id", "league_id", "id"], work), n_expected)

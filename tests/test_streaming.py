@@ -61,3 +61,15 @@ def test_a_stream_without_files_has_an_empty_result(spark, odd):
     cat.entries.write.mode("append").parquet(src)
     later = live.live_entry_check(spark, src, templates, cat.teams, work)
     assert Counter(map(tuple, later.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_a_batch_writes_only_what_it_changed(spark, odd):
+    games = Catalog(spark, odd).regular_games.where("season is not null")
+    src, work = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-work-")
+    games.coalesce(1).write.mode("append").parquet(src)
+    live.live_season_records(spark, src, work)
+    one = games.where("w_team_id <> l_team_id").limit(1)
+    one.write.mode("append").parquet(src)
+    live.live_season_records(spark, src, work)
+    sizes = [r["count"] for r in spark.read.parquet(f"{work}/changes").groupBy("batch").count().orderBy("batch").collect()]
+    assert sizes[-1] == 2 and sizes[0] == rc.season_records(games).count()
