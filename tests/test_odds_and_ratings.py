@@ -123,3 +123,15 @@ def test_clean_games(spark):
     once = fd.clean_games(games, teams)
     assert sorted((r.day_num, r.w_score, r.n_copies, r.n_mended, r.reason or "") for r in once.collect()) == [
         (1, 70, 2, 1, ""), (2, 70, 1, 0, "same_team"), (3, 70, 1, 0, "unknown_team"), (4, 60, 1, 0, "score_order"), (5, 71, 1, 0, "points")]
+
+
+def test_good_results_are_the_clean_games_without_their_box_scores(spark):
+    """Copies count once, also a swapped one, while games that differ in the box score alone stay apart."""
+    box, other, losing = (30, 60, 5, 20, 5, 10), (29, 60, 5, 20, 7, 10), (25, 60, 5, 20, 5, 10)
+    games = game_rows(spark, [(2020, 1, 1, 70, 2, 60, "H", box, losing)] * 2 + [(2020, 1, 1, 60, 2, 70, "H", box, losing), (2020, 1, 1, 70, 2, 60, "H", other, losing),
+                                                                             (2020, 2, 1, 70, 9, 60, "H", box, losing), (2020, 3, 1, 71, 2, 60, "H", box, losing)])
+    teams = spark.createDataFrame([(1, ), (2, )], "team_id bigint")
+    results = fd.good_results(games, teams)
+    assert [tuple(r) for r in results.collect()] == [(2020, 1, 1, 70, 2, 60, "H")] * 2
+    clean = fd.clean_games(games, teams).where("reason is null")
+    assert sorted(r.n_copies for r in clean.collect()) == [1, 3]
