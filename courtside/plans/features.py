@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import baseline as bl
 from courtside.operators import features as ft
+from courtside.operators import feed as fd
 from courtside.operators import form as fm
 from courtside.operators import pairs as pr
 from courtside.operators import ratings as rt
@@ -111,7 +112,7 @@ def form_before_game(spark: SparkSession, folder: str) -> DataFrame:
 def win_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Longest winning and losing run of every team in every season."""
     cat = Catalog(spark, folder)
-    return fm.win_streaks(fm.good_games(cat.regular_games, cat.teams))
+    return fm.win_streaks(fd.good_results(cat.regular_games, cat.teams))
 
 
 def common_opponents(spark: SparkSession, folder: str, template: str = "submission_template") -> DataFrame:
