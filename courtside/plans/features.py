@@ -118,4 +118,4 @@ def win_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def common_opponents(spark: SparkSession, folder: str, template: str = "submission_template") -> DataFrame:
     """Both teams of every template pair by their results against opponents that both met."""
     cat = Catalog(spark, folder)
-    return fm.common_opponents(cat[template], fm.good_games(cat.regular_games, cat.teams))
+    return fm.common_opponents(cat[template], fd.good_results(cat.regular_games, cat.teams))
