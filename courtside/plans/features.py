@@ -106,7 +106,7 @@ def scoring_matrix(spark: SparkSession, folder: str, template: str = "submission
 def form_before_game(spark: SparkSession, folder: str) -> DataFrame:
     """Both teams' record and mean margin before each regular game."""
     cat = Catalog(spark, folder)
-    return fm.form_before_game(fm.good_games(cat.regular_games, cat.teams))
+    return fm.form_before_game(fd.good_results(cat.regular_games, cat.teams))
 
 
 def win_streaks(spark: SparkSession, folder: str) -> DataFrame:
