@@ -54,7 +54,8 @@ def match_names(requests: DataFrame, teams: DataFrame, max_distance: int = MAX_D
     asked = requests.select("request_id", "league_id", plain_name("written_name").alias("asked"))
     known = teams.select(F.col("league_id").alias("_league"), "team_id", "team_name", plain_name("team_name").alias("known"))
     wanted, held = _pieces(asked, "asked", max_distance + 1, 0), _pieces(known, "known", max_distance + 1, max_distance)
-    near = wanted.join(held, F.col("league_id").eqNullSafe(F.col("_league")) & (wanted["piece"] == held["piece"]))
+    # The pieces take many times the room of the names, so they are shuffled and never gathered for a broadcast.
+    near = wanted.join(held.hint("merge"), F.col("league_id").eqNullSafe(F.col("_league")) & (wanted["piece"] == held["piece"]))
     distance = F.levenshtein("asked", "known")
     found = near.select("request_id", "team_id", "team_name", distance.alias("distance")).where(F.col("distance") <= max_distance).distinct()
     least = found.groupBy("request_id").agg(F.min("distance").alias("distance"))

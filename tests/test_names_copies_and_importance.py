@@ -41,6 +41,15 @@ def test_names_match_the_nearest_of_their_league(spark):
     assert set(rows) == want and len(rows) == len(want)
 
 
+def test_pieces_of_names_are_not_broadcast(spark):
+    """However small the names are, their pieces are joined by a shuffle."""
+    team_table = spark.createDataFrame([(1, "Ash Hill", 1)], "team_id bigint, team_name string, league_id bigint")
+    asked = spark.createDataFrame([(1, 1, "Ash Hil")], "request_id bigint, league_id bigint, written_name string")
+    plan = names.match_names(asked, team_table)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "piece" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_copied_entries_are_all_pairs_above_the_limit(spark):
     rng = random.Random(3)
     base = {f"2024_1_{n}": rng.choice([0.5, 0.25, 0.75]) for n in range(40)}
