@@ -112,6 +112,48 @@ def test_ratings_match_direct_solution(spark, sf0001, odd):
             assert np.abs(np.linalg.solve(left, right) - got.rating).max() < 1e-6
 
 
+def _solved(games, teams):
+    """One season's ratings from its equations, for pairs of winner and loser."""
+    w, l = (np.searchsorted(teams, side) for side in np.array(games).T)
+    left, right = 2 * np.eye(len(teams)), np.ones(len(teams))
+    for a, b, half in ((w, l, 0.5), (l, w, -0.5)):
+        np.add.at(left, (a, a), 1), np.add.at(left, (a, b), -1), np.add.at(right, a, half)
+    return np.linalg.solve(left, right)
+
+
+def test_ratings_do_not_depend_on_how_teams_and_games_are_dealt(spark):
+    """Many chunks and pieces, with repeated games, a team in nearly every game and a team against itself."""
+    games = {2020: [(1, t) for t in range(2, 12)] * 2 + [(t, t + 3) for t in range(2, 9)] + [(5, 5)], 2021: [(3, 900), (900, 4)]}
+    rows = [(season, *game) for season, played in games.items() for game in played] + [(None, 1, 2), (2021, None, 3)]
+    table = spark.createDataFrame(rows, "season int, w_team_id bigint, l_team_id bigint")
+    rated = rt.team_ratings(table, chunk_teams=4, piece_games=3).toPandas().sort_values("team_id")
+    for season, played in games.items():
+        got, teams = rated[rated.season == season], sorted({t for game in played for t in game})
+        assert got.team_id.tolist() == teams
+        assert np.abs(_solved(played, teams) - got.rating).max() < 1e-6
+        assert got.n_games.tolist() == [sum((w == t) + (l == t) for w, l in played) for t in teams]
+        assert got.n_wins.tolist() == [sum(w == t for w, _ in played) for t in teams]
+        of = dict(zip(teams, got.rating))
+        met = [np.mean([of[l] for w, l in played if w == t] + [of[w] for w, l in played if l == t]) for t in teams]
+        assert np.abs(met - got.schedule).max() < 1e-6
+
+
+def test_a_step_of_the_ratings_moves_no_games(spark, monkeypatch):
+    """The games are read from where they were stored; only the teams' values are shuffled to them."""
+    plans, pulls = [], rt._pulls
+
+    def noted(*given):
+        found = pulls(*given)
+        plans.append(found._jdf.queryExecution().executedPlan().toString().splitlines())
+        return found
+
+    monkeypatch.setattr(rt, "_pulls", noted)
+    rt.team_ratings(spark.createDataFrame([(2020, 1, 2), (2020, 2, 3), (2020, 3, 1)], "season int, w_team_id bigint, l_team_id bigint"), chunk_teams=2)
+    lines = plans[-1]
+    first, stored = (next(i for i, line in enumerate(lines) if name in line) for name in ("FlatMapCoGroupsInPandas", "InMemoryTableScan"))
+    assert not [line for line in lines[first + 1:stored] if "Exchange" in line or "Sort" in line], "\n".join(lines)
+
+
 def test_clean_games(spark):
     winner, loser = (25, 50, 5, 15, 15, 20), (22, 55, 6, 20, 10, 12)
     games = game_rows(spark, [
